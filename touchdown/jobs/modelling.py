@@ -225,9 +225,7 @@ def feed_error_by_lookahead(spark: SparkSession, data_dir: str, cfg: RunConfig |
 
 def _prepared(ctx: Context) -> DataFrame:
     runways = list(ctx.airport.known_runways)
-    mf = ctx.model_frame.withColumn(
-        "train_sample", sample_flag(ctx.model_frame, ctx.cfg.sample_fraction, ctx.cfg.seed,
-                                    keep_unsampled=True)["train_sample"])
+    mf = sample_flag(ctx.model_frame, ctx.cfg.sample_fraction, ctx.cfg.seed, keep_unsampled=True)
     return FE.prepare_inputs(mf, runways, ctx.class_map)
 
 
@@ -313,7 +311,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None
     rows = _fit_rows(prepared).withColumn("__residual", F.col(LABEL) - F.col(MO.BASE))
     truth_at = F.col("timestamp") + F.make_dt_interval(secs=F.col(LABEL).cast("decimal(18,6)"))
     rows = rows.withColumn("__fold", day_fold(operational_date(truth_at, ctx.airport.tz_name,
-                                                               ctx.cfg.day_start_hour), folds, ctx.cfg.seed))
+                                                               ctx.cfg.day_start_hour), folds, ctx.cfg.seed,
+                                                               ctx.cfg.test_size))
     data = ctx.persist(feats.transform(rows).select("features", "__residual", "__fold"))
     est = MO.forest(grid[0], ctx.cfg.seed)
     maps = []

@@ -93,10 +93,10 @@ def attach_class(df: DataFrame, class_map: DataFrame, type_col: str = "aircraft_
     The lookup is broadcast after its row count is checked; beyond the
     limit the join shuffles instead.
     """
+    from touchdown.operators.lookup import lookup_join
+
     lookup = class_map.select(F.col("aircraft_type").alias("__type"), F.col("category").alias(out_col))
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
-    return df.join(side, F.col(type_col) == F.col("__type"), "left").drop("__type")
+    return lookup_join(df, lookup, F.col(type_col) == F.col("__type"), "left", max_broadcast_rows).drop("__type")
 
 
 @dataclass

@@ -33,10 +33,16 @@ def day_group(date_col: Column, test_size: float = 0.3, seed: int = 1234) -> Col
     return F.when(u < F.lit(float(test_size)), F.lit("test")).otherwise(F.lit("train"))
 
 
-def day_fold(date_col: Column, folds: int = 5, seed: int = 1234) -> Column:
-    """Fold number in ``[0, folds)`` from the date's hash, so one day's rows share a fold."""
+def day_fold(date_col: Column, folds: int = 5, seed: int = 1234, test_size: float = 0.3) -> Column:
+    """Fold number in ``[0, folds)`` from the same date hash as :func:`day_group`.
+
+    Training days have ``u`` in ``[test_size, 1)``; that range is cut into
+    ``folds`` equal parts, so one day's rows share a fold and every fold can
+    receive days.
+    """
     u = uniform_hash(seed, F.date_format(date_col, "yyyy-MM-dd"))
-    return F.least(F.floor(u * F.lit(folds)), F.lit(folds - 1)).cast("int")
+    scaled = (u - F.lit(float(test_size))) / F.lit(1.0 - float(test_size))
+    return F.least(F.greatest(F.floor(scaled * F.lit(folds)), F.lit(0)), F.lit(folds - 1)).cast("int")
 
 
 def cutoff_group(ts_col: Column, cutoff) -> Column:

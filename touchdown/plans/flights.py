@@ -270,3 +270,86 @@ def lookahead_join(ticks: DataFrame, runway_inputs: DataFrame, cfg: RunConfig) -
                     tie_break=[F.col("timestamp").desc(), *[F.col(c).asc_nulls_first() for c in others]],
                     suffix="_arr_rwy", bucket_width=cfg.asof_bucket_seconds)
     return out
+
+
+#: Bands of the neighbour counts, in minutes relative to the flight's own estimate.
+NEIGHBOUR_BANDS = ((-15, -10), (-10, -5), (-5, -2), (-2, 2), (2, 5), (5, 10), (10, 15))
+NEIGHBOUR_NAMES = tuple(
+    "num_arrival_runway_best_time_" + "_".join(("m" if x < 0 else "p") + str(abs(x)) for x in band)
+    for band in NEIGHBOUR_BANDS)
+
+
+def flight_states(best_log: DataFrame, tbfm_x: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Each flight's (runway, best estimate) state between its change points.
+
+    Change points are the feed timestamps of either the estimate log or the
+    metering feed.  At each, the state is the latest log value and the
+    latest metering runway at or before it (whole-row: a null is taken as
+    is; among one feed's rows at one time the greatest value).  Output:
+    ``gufi, timestamp, runway, best, next_timestamp`` (null for the last).
+    """
+    b = best_log.select("gufi", "timestamp", F.struct(F.col(BEST).alias("v")).alias("b"),
+                        F.lit(None).cast("struct<v:string>").alias("r"))
+    r = (tbfm_x.groupBy("gufi", "timestamp").agg(F.max("arrival_runway").alias("v"))
+         .select("gufi", "timestamp", F.lit(None).cast(f"struct<v:timestamp_ntz>").alias("b"),
+                 F.struct("v").alias("r")))
+    cp = b.unionByName(r).groupBy("gufi", "timestamp").agg(F.max("b").alias("b"), F.max("r").alias("r"))
+    filled = fill_forward(cp, ["gufi"], "timestamp", ["b", "r"], bucket_width=cfg.asof_bucket_seconds)
+    nxt = asof_join(filled, cp.select("gufi", F.col("timestamp").alias("__next")), ["gufi"], "timestamp", "__next",
+                    payload=[], direction="forward", allow_exact_matches=False, right_on_alias="next_timestamp",
+                    bucket_width=cfg.asof_bucket_seconds)
+    return nxt.select("gufi", "timestamp", F.col("r.v").alias("runway"), F.col("b.v").alias("best"),
+                      "next_timestamp")
+
+
+def neighbour_counts(ticks: DataFrame, states: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Per tick, other flights on the same runway whose estimate lies in each band around this one's.
+
+    A tick's own runway and estimate are its flight's state at the tick; a
+    tick with either null gets null counts.  See :mod:`touchdown.operators.bands`.
+    """
+    from touchdown.functions.time import epoch_micros
+    from touchdown.operators.bands import band_counts
+
+    own = asof_join(ticks.select("gufi", "timestamp"), states.select("gufi", "timestamp", "runway", "best"),
+                    ["gufi"], "timestamp", "timestamp", ["runway", "best"], bucket_width=cfg.asof_bucket_seconds)
+    queries = own.select(F.col("gufi").alias("qkey"), epoch_micros("timestamp").alias("t"),
+                         F.col("runway").alias("grp"), epoch_micros("best").alias("v"))
+    st = states.select(epoch_micros("timestamp").alias("start"), epoch_micros("next_timestamp").alias("end"),
+                       F.col("runway").alias("grp"), epoch_micros("best").alias("v"))
+    minute = 60_000_000
+    bands = [(lo * minute, hi * minute) for lo, hi in NEIGHBOUR_BANDS]
+    counted = band_counts(queries, st, bands, NEIGHBOUR_NAMES, self_band=NEIGHBOUR_BANDS.index((-2, 2)))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return counted.select(F.col("qkey").alias("gufi"), F.timestamp_add("MICROSECOND", F.col("t"), epoch)
+                          .alias("timestamp"), *NEIGHBOUR_NAMES)
+
+
+def snapshot_table(flights: DataFrame, best_log: DataFrame, tbfm_x: DataFrame, track_x: DataFrame,
+                   runway_inputs: DataFrame, cfg: RunConfig, keep_unsampled: bool = False) -> DataFrame:
+    """Sampled ticks with everything known at each: metering state, best estimate, track, runway inputs.
+
+    The sample is drawn right after the grid, before the as-of joins, so the
+    joins only see the sampled ticks.  Flight attributes ride along from the
+    grid, so no join back on the flight key is needed.  The metering runway
+    stands in for the runway model's prediction.
+    """
+    from touchdown.operators.sampling import sample_flag
+
+    carried = ("time_first_tracked", "departure_runway_actual_time", "major_carrier", "aircraft_type",
+               TRUTH_RUNWAY, "group", TRUTH_TIME, *MODEL_FLIGHT_COLUMNS)
+    ticks = tick_grid(flights, cfg, keep=carried)
+    ticks = sample_flag(ticks, cfg.sample_fraction, cfg.seed, keep_unsampled=keep_unsampled)
+    ticks = asof_join(ticks, best_log, ["gufi"], "timestamp", "timestamp", [BEST], bucket_width=cfg.asof_bucket_seconds)
+    ticks = ticks.withColumn(BEST_SECONDS, seconds_between("timestamp", BEST))
+    ticks = tbfm_state(ticks, tbfm_x, cfg)
+    ticks = track_state(ticks, track_x, cfg)
+    ticks = lookahead_join(ticks, runway_inputs, cfg)
+    return ticks.withColumn("predicted_arrival_runway", F.col("arrival_runway_tbfm"))
+
+
+def training_set(snapshot: DataFrame) -> DataFrame:
+    """Label the snapshot: ticks before first tracking dropped, seconds to detected landing, null labels dropped."""
+    out = snapshot.where(F.col("time_first_tracked") <= F.col("timestamp"))
+    out = out.withColumn(LABEL, seconds_between("timestamp", TRUTH_TIME))
+    return out.where(F.col(LABEL).isNotNull())
