@@ -245,7 +245,6 @@ def _fit_and_score(ctx: Context, name: str, estimator, params: dict, out_col: st
     feats = feats or _fitted_features(ctx, prepared)
     fit_rows = _fit_rows(prepared)
     model = MO.fit_residual(name, estimator, fit_rows, feats, params=params, require_features=require_features)
-    model.training_rows = fit_rows.count()
     model.save(f"{ctx.out_dir}/models/{name}")
     scored = model.predict(prepared.where(F.col("group").isin(*groups)), out=out_col)
     if require_features:
@@ -292,7 +291,7 @@ def lasso_residual(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
-                       grid: list[dict] | None = None, folds: int = 5, parallelism: int = 8) -> DataFrame:
+                       grid: list[dict] | None = None, folds: int = 5, parallelism: int = 24) -> DataFrame:
     """Five-fold search of forest settings on mean absolute error; the best is refitted and stored.
 
     Folds hash the operational date, so one flight's ticks share a fold.
@@ -313,7 +312,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None
     rows = rows.withColumn("__fold", day_fold(operational_date(truth_at, ctx.airport.tz_name,
                                                                ctx.cfg.day_start_hour), folds, ctx.cfg.seed,
                                                                ctx.cfg.test_size))
-    data = ctx.persist(feats.transform(rows).select("features", "__residual", "__fold"))
+    data, _ = MO.sized_for_fit(feats.transform(rows).select("features", "__residual", "__fold"))
     est = MO.forest(grid[0], ctx.cfg.seed)
     maps = []
     for g in grid:

@@ -143,8 +143,28 @@ def fit_residual(name: str, estimator, train: DataFrame, features: FittedFeature
                           F.coalesce(*[F.col(d.name).isNull() for d in durations(features.spec)]) == F.lit(False))
     rows = features.transform(rows).select("features", "__residual")
     t0 = time.time()
-    model = estimator.fit(rows)
-    return ResidualModel(name, model, features, base, dict(params or {}), None, time.time() - t0)
+    data, n = sized_for_fit(rows)
+    try:
+        model = estimator.fit(data)
+    finally:
+        data.unpersist()
+    return ResidualModel(name, model, features, base, dict(params or {}), n, time.time() - t0)
+
+
+def sized_for_fit(rows: DataFrame, rows_per_partition: int = 250_000) -> tuple[DataFrame, int]:
+    """Cache the fitting rows in partitions of about ``rows_per_partition`` rows.
+
+    Tree learners make one pass per tree level; partitions sized to the data
+    keep per-task overhead small on small sets and spread large sets over
+    the cluster.  Returns the cached frame and its row count.
+    """
+    from pyspark import StorageLevel
+
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
+    data = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+    return data, n
 
 
 def forest_grid(trees=(300, 500), max_features=("sqrt", "all"), leaf=(1, 20), split=(2, 20),
