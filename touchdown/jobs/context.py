@@ -41,8 +41,17 @@ class Context:
         return read_extract(self.spark, path)
 
     def persist(self, df: DataFrame) -> DataFrame:
-        """Cut lineage with a reliable checkpoint in the shared folder."""
-        return df.checkpoint(eager=True)
+        """Cut lineage with a reliable checkpoint in the shared folder.
+
+        The frame is cached while the checkpoint is written, so the plan runs
+        once rather than once to count and once to write.
+        """
+        from pyspark import StorageLevel
+
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
 
     # -- settings ------------------------------------------------------
     @cached_property

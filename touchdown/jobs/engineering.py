@@ -202,7 +202,7 @@ def substitute_predicted_runway(spark: SparkSession, data_dir: str, cfg: RunConf
 def estimate_error_by_lookahead(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """How wrong the best estimate is by time left to landing: median |error| per 600 s bin."""
     ctx = _ctx(spark, data_dir, cfg)
-    t = ctx.ticks.where(F.col(FL.BEST_SECONDS).isNotNull())
+    t = ctx.persist(ctx.ticks.where(F.col(FL.BEST_SECONDS).isNotNull()).select("group", FL.LABEL, FL.BEST_SECONDS))
     return median_error_by_bin(t, F.col(FL.LABEL), F.col(FL.LABEL) - F.col(FL.BEST_SECONDS), 600.0, ["group"])
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from touchdown.jobs.context import Context
 from touchdown.plans import extract as X
 from touchdown.plans.config import RunConfig
-from touchdown.sources.scan import scan_in_chunks
 
 
 def _ctx(spark, data_dir, cfg=None) -> Context:
@@ -15,11 +14,16 @@ def _ctx(spark, data_dir, cfg=None) -> Context:
 
 
 def extract_flight_summary(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Flights landed at the airport in range, read in one-day chunks, stored as an extract."""
+    """Flights landed at the airport in range, stored as an extract.
+
+    The range is one predicate pushed to the Parquet scan, which Spark splits
+    into tasks by file block; it selects the same rows as reading the range in
+    one-day chunks (:func:`touchdown.sources.scan.scan_in_chunks`), which is
+    how a database source is read (one partition per day, see
+    :func:`touchdown.sources.scan.chunk_predicates`).
+    """
     ctx = _ctx(spark, data_dir, cfg)
-    chunked = scan_in_chunks(ctx.t.flight_summary, "arrival_runway_actual_time", ctx.cfg.start, ctx.cfg.end,
-                             ctx.cfg.chunk_days)
-    return ctx.store("flight_summary", X.flight_summary(chunked, ctx.cfg))
+    return ctx.store("flight_summary", ctx.summary_x)
 
 
 def extract_runway_truth(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -91,32 +95,19 @@ def extract_airport_window(spark: SparkSession, data_dir: str, cfg: RunConfig |
                            version: str | None = None) -> DataFrame:
     """Run the seven wired extractions for one airport and range and store each.
 
-    Feeds are scanned in day chunks starting ``lookback_hours`` early; each
-    extract is written under its name, airport and range (and version when
-    given).  Returns one row per extract: name, path and row count.
+    Feeds start ``lookback_hours`` early; every range is a predicate pushed to
+    the scan.  Each extract is written under its name, airport and range (and
+    version when given).  Returns one row per extract: name, path and row count.
     """
     from pyspark.sql import functions as F
 
     ctx = _ctx(spark, data_dir, cfg)
-    c = ctx.cfg
-    t = ctx.t
-    lb = c.lookback_hours
-    fm = scan_in_chunks(t.flight_messages, "timestamp", c.start, c.end, c.chunk_days, lb)
     frames = {
-        "flight_summary": X.flight_summary(
-            scan_in_chunks(t.flight_summary, "arrival_runway_actual_time", c.start, c.end, c.chunk_days), c),
-        "runway_truth": X.runway_truth(
-            scan_in_chunks(t.runway_detections, "arrival_runway_actual_time", c.start, c.end, c.chunk_days),
-            ctx.airport, c),
-        "first_tracked": X.first_tracked(fm, c),
-        "landing_position": X.landing_position(t.flight_messages, t.position_reports, c),
-        "tfms_eta_updates": X.tfms_eta_updates(fm, c),
-        "tbfm_updates": X.tbfm_updates(
-            scan_in_chunks(t.tbfm_messages, "timestamp", c.start, c.end, c.chunk_days, lb), t.flight_summary, c),
-        "track_updates": X.track_updates(
-            scan_in_chunks(t.tfm_track_messages, "timestamp", c.start, c.end, c.chunk_days, lb),
-            t.flight_summary, c),
+        "flight_summary": ctx.summary_x, "runway_truth": ctx.truth_x, "first_tracked": ctx.first_tracked_x,
+        "landing_position": ctx.landing_x, "tfms_eta_updates": ctx.tfms_x, "tbfm_updates": ctx.tbfm_x,
+        "track_updates": ctx.track_x,
     }
+    c = ctx.cfg
     from touchdown.sources.extracts import write_extract
     rows = []
     for name in WIRED_EXTRACTS:

@@ -120,7 +120,8 @@ def predicted_landing_time(spark: SparkSession, data_dir: str, cfg: RunConfig |
 
 
 def _long_baseline(ctx: Context) -> DataFrame:
-    return EV.long_predictions(_guarded(ctx), {"baseline": "pred_guarded"}, ["group", LABEL])
+    """Baseline predictions in long form, checkpointed: every report reads them in several passes."""
+    return ctx.persist(EV.long_predictions(_guarded(ctx), {"baseline": "pred_guarded"}, ["group", LABEL]))
 
 
 def error_metrics(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -205,18 +206,18 @@ def runway_match_coverage(spark: SparkSession, data_dir: str, cfg: RunConfig | N
 def feed_error_by_lookahead(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Median absolute error of each landing-time feed's latest value at a tick, by lookahead bin."""
     ctx = _ctx(spark, data_dir, cfg)
-    frame = ctx.model_frame.select(*KEYS, "group", LABEL, FL.BEST, "arrival_runway_eta_tbfm",
-                                   "arrival_runway_sta_tbfm")
+    frame = ctx.persist(ctx.model_frame.select(*KEYS, "group", LABEL, FL.BEST, "arrival_runway_eta_tbfm",
+                                               "arrival_runway_sta_tbfm"))
     with_tfms = asof_join(frame, ctx.tfms_x, ["gufi"], "timestamp", "timestamp", ["tfms_eta"],
                           tie_break=[F.col("tfms_eta").asc_nulls_first()], bucket_width=ctx.cfg.asof_bucket_seconds)
     feeds = F.array(*[F.struct(F.lit(n).alias("feed"), F.col(c).alias("v")) for n, c in
                       (("best", FL.BEST), ("tbfm_eta", "arrival_runway_eta_tbfm"),
                        ("tbfm_sta", "arrival_runway_sta_tbfm"), ("tfms_eta", "tfms_eta"))])
     # truth - feed = (truth - tick) - (feed - tick)
-    long = (with_tfms.select("timestamp", "group", LABEL, F.explode(feeds).alias("f"))
-            .where(F.col("f.v").isNotNull())
-            .select("group", LABEL, F.col("f.feed").alias("feed"),
-                    (F.col(LABEL) - seconds_between("timestamp", F.col("f.v"))).alias("__err")))
+    long = ctx.persist(with_tfms.select("timestamp", "group", LABEL, F.explode(feeds).alias("f"))
+                       .where(F.col("f.v").isNotNull())
+                       .select("group", LABEL, F.col("f.feed").alias("feed"),
+                               (F.col(LABEL) - seconds_between("timestamp", F.col("f.v"))).alias("__err")))
     out = EV.median_error_by_bin(long, F.col(LABEL), F.col("__err"), 600.0, ["feed", "group"])
     return out.select("feed", "group", "bin_lower", "median_absolute_error", "num_samples")
 
@@ -291,7 +292,7 @@ def lasso_residual(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
-                       grid: list[dict] | None = None, folds: int = 5, parallelism: int = 24) -> DataFrame:
+                       grid: list[dict] | None = None, folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Five-fold search of forest settings on mean absolute error; the best is refitted and stored.
 
     Folds hash the operational date, so one flight's ticks share a fold.
