@@ -177,29 +177,37 @@ def feature_matrix(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
-                       grid_search: bool = False) -> DataFrame:
+                       grid_search: bool = False,
+                       models: tuple[str, ...] = ("baseline", "RandomForestRegressor")) -> DataFrame:
     """Train the configured models on sampled training ticks, score both groups and report metrics.
 
     Stores the fitted models, the scored frame, the lookahead summaries and
     ten example rows; returns the error metrics per model and group.  With
     ``grid_search`` the forest's settings come from the five-fold search.
+    An unknown model name is an error before anything runs.
     """
     ctx = _ctx(spark, data_dir, cfg)
-    params = dict(MO.FOREST_DEFAULTS)
-    if grid_search:
+    fitted = [m for m in models if m != "baseline"]
+    for m in fitted:
+        MO.build_model(m)
+    params = {"RandomForestRegressor": dict(MO.FOREST_DEFAULTS)}
+    if grid_search and "RandomForestRegressor" in fitted:
         cand = MJ.forest_grid_search(spark, data_dir, ctx.cfg)
         best = cand.where(F.col("rank") == 1).first()
-        params.update({k: best[k] for k in ("n_estimators", "max_features", "min_samples_leaf",
-                                            "min_samples_split", "max_depth")})
-    model, scored = MJ._fit_and_score(ctx, "RandomForestRegressor", MO.forest(params, ctx.cfg.seed), params,
-                                      "pred_RandomForestRegressor", groups=("train", "test"))
-    scored = scored.withColumn("pred_baseline", MO.guard(F.col(MO.BASE)))
+        params["RandomForestRegressor"].update({k: best[k] for k in (
+            "n_estimators", "max_features", "min_samples_leaf", "min_samples_split", "max_depth")})
+    keys = ["gufi", "timestamp", "group", MJ.LABEL]
+    scored = MO.baseline(ctx.model_frame).withColumn("pred_baseline", MO.guard(F.col(MO.BASE))).select(
+        *keys, "pred_baseline")
+    for m in fitted:
+        p = params.get(m, {})
+        _, s = MJ._fit_and_score(ctx, m, MO.build_model(m, p if m == "RandomForestRegressor" else None,
+                                                         ctx.cfg.seed), p, f"pred_{m}", groups=("train", "test"))
+        scored = scored.join(s.select("gufi", "timestamp", f"pred_{m}"), ["gufi", "timestamp"], "left")
     path = f"{ctx.out_dir}/evaluation"
-    scored.select("gufi", "timestamp", "group", MJ.LABEL, "pred_baseline", "pred_RandomForestRegressor").write.mode(
-        "overwrite").parquet(f"{path}/scored")
+    scored.write.mode("overwrite").parquet(f"{path}/scored")
     back = spark.read.parquet(f"{path}/scored")
-    long = EV.long_predictions(back, {"baseline": "pred_baseline",
-                                      "RandomForestRegressor": "pred_RandomForestRegressor"}, ["group", MJ.LABEL])
+    long = EV.long_predictions(back, {m: f"pred_{m}" for m in models}, ["group", MJ.LABEL])
     EV.median_error_by_lookahead(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/median_error_by_lookahead")
     EV.error_quantiles_by_lookahead(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/error_quantiles")
     EV.percent_within(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/percent_within")

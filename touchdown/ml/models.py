@@ -167,6 +167,21 @@ def sized_for_fit(rows: DataFrame, rows_per_partition: int = 250_000) -> tuple[D
     return data, n
 
 
+#: Configured model names and their builders; the baseline is not fitted.
+MODEL_BUILDERS = {
+    "RandomForestRegressor": lambda params, seed: forest(params, seed),
+    "XGBRegressor": lambda params, seed: boosted_trees(seed, **(params or {})),
+    "Lasso": lambda params, seed: lasso(**(params or {})),
+}
+
+
+def build_model(name: str, params: dict | None = None, seed: int = 1234):
+    """The MLlib estimator for a configured model name; an unknown name is an error."""
+    if name not in MODEL_BUILDERS:
+        raise ValueError(f"unknown model {name!r}; configured models are {sorted(MODEL_BUILDERS)} and 'baseline'")
+    return MODEL_BUILDERS[name](params, seed)
+
+
 def forest_grid(trees=(300, 500), max_features=("sqrt", "all"), leaf=(1, 20), split=(2, 20),
                 depth=(8, 15, 30)) -> list[dict]:
     """The 48 candidates of the shipped search grid."""

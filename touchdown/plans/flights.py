@@ -348,8 +348,25 @@ def snapshot_table(flights: DataFrame, best_log: DataFrame, tbfm_x: DataFrame, t
     return ticks.withColumn("predicted_arrival_runway", F.col("arrival_runway_tbfm"))
 
 
-def training_set(snapshot: DataFrame) -> DataFrame:
-    """Label the snapshot: ticks before first tracking dropped, seconds to detected landing, null labels dropped."""
+#: Train-only columns of the training set: kept for evaluation, never model features.
+TRAIN_ONLY = (TRUTH_RUNWAY, TRUTH_TIME, LABEL, "group", "train_sample")
+
+
+def training_set(snapshot: DataFrame, inputs: tuple[str, ...] | None = None,
+                 placeholders: dict[str, str] | None = None) -> DataFrame:
+    """Label the snapshot: ticks before first tracking dropped, seconds to detected landing, null labels dropped.
+
+    ``inputs`` (default: the fourteen specified inputs) are kept with the
+    keys and the train-only columns; ``placeholders`` adds null columns for
+    configured inputs that no step fills yet (the neighbour counts, say).
+    """
+    from touchdown.ml.spec import DEFAULT_INPUTS
+    from touchdown.operators.relational import add_placeholders, select_inputs
+
     out = snapshot.where(F.col("time_first_tracked") <= F.col("timestamp"))
     out = out.withColumn(LABEL, seconds_between("timestamp", TRUTH_TIME))
-    return out.where(F.col(LABEL).isNotNull())
+    out = out.where(F.col(LABEL).isNotNull())
+    names = inputs if inputs is not None else tuple(i.name for i in DEFAULT_INPUTS)
+    extra = [c for c in out.columns if c.endswith("_arr_rwy") or c.startswith("last_tfm_position_")]
+    out = select_inputs(out, ["gufi", "timestamp"], names, TRAIN_ONLY, [BEST_SECONDS, *extra])
+    return add_placeholders(out, placeholders or {})

@@ -76,3 +76,14 @@ def scan_in_chunks(df: DataFrame, ts: str, start, end, chunk_days: float = 1.0,
         upper = (c <= ts_lit(hi)) if closed else (c < ts_lit(hi))
         parts.append(df.where((c >= ts_lit(lo)) & upper))
     return reduce(DataFrame.unionByName, parts)
+
+
+def read_jdbc_chunked(spark, url: str, table: str, ts: str, start, end, chunk_days: float = 1.0,
+                      lookback_hours: float = 0.0, properties: dict | None = None) -> DataFrame:
+    """Read a database table's window with one partition per day chunk.
+
+    Each chunk's predicate goes to the database, and the chunks are read in
+    parallel; together they hold exactly the window's rows.
+    """
+    preds = chunk_predicates(ts, start, end, chunk_days, lookback_hours)
+    return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
