@@ -17,15 +17,20 @@ from touchdown.sources.tables import Tables
 class Context:
     """Tables and stages for one airport and date range.
 
-    Stages are built once per context and shared by the jobs that use them,
-    so a job composing several of them gets a single plan.
+    Stages are built once per context.  Those that several later stages read
+    (the first-tracked times, the estimate and metering feeds, the flight
+    table and the estimate log) are checkpointed to the shared folder when
+    first used, so later plans read them instead of recomputing them in
+    every branch, and a lost executor does not send the job back to the
+    source scans.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
+                 staged_dir: str | None = None):
         self.spark = configure(spark)
         self.data_dir = data_dir
         self.cfg = cfg or RunConfig()
-        self.t = Tables(spark, data_dir)
+        self.t = Tables(spark, data_dir, staged_dir, self.cfg.airport if staged_dir else None)
         self._out: str | None = None
 
     # -- storage -------------------------------------------------------
@@ -69,7 +74,7 @@ class Context:
 
     @cached_property
     def first_tracked_x(self) -> DataFrame:
-        return X.first_tracked(self.t.flight_messages, self.cfg)
+        return self.persist(X.first_tracked(self.t.flight_messages, self.cfg))
 
     @cached_property
     def landing_x(self) -> DataFrame:
@@ -77,11 +82,11 @@ class Context:
 
     @cached_property
     def tfms_x(self) -> DataFrame:
-        return X.tfms_eta_updates(self.t.flight_messages, self.cfg)
+        return self.persist(X.tfms_eta_updates(self.t.flight_messages, self.cfg))
 
     @cached_property
     def tbfm_x(self) -> DataFrame:
-        return X.tbfm_updates(self.t.tbfm_messages, self.t.flight_summary, self.cfg)
+        return self.persist(X.tbfm_updates(self.t.tbfm_messages, self.t.flight_summary, self.cfg))
 
     @cached_property
     def track_x(self) -> DataFrame:
@@ -103,11 +108,11 @@ class Context:
 
     @cached_property
     def flights(self) -> DataFrame:
-        return self.flight_stages.flights
+        return self.persist(self.flight_stages.flights)
 
     @cached_property
     def best_log(self) -> DataFrame:
-        return FL.best_estimate_log(self.tfms_x, self.tbfm_x, self.first_tracked_x, self.cfg)
+        return self.persist(FL.best_estimate_log(self.tfms_x, self.tbfm_x, self.first_tracked_x, self.cfg))
 
     @cached_property
     def ticks_wide(self) -> DataFrame:

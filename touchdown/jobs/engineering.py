@@ -148,13 +148,20 @@ def tick_training_frame(spark: SparkSession, data_dir: str, cfg: RunConfig | Non
 
 
 def tick_training_frame_all_airports(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """The tick frame of every configured airport, each with its own settings, stored by airport."""
+    """The tick frame of every configured airport, each with its own settings, stored by airport.
+
+    The sources are staged once, partitioned by airport, so each airport's
+    plan reads only its own partition instead of rescanning every table.
+    """
+    from touchdown.sources.staging import stage_by_airport
+
     base = cfg or RunConfig()
     ctx0 = _ctx(spark, data_dir, base)
-    icaos = [r.airport_icao for r in ctx0.t.airport_settings.select("airport_icao").distinct().collect()]
+    icaos = sorted(r.airport_icao for r in ctx0.t.airport_settings.select("airport_icao").distinct().collect())
+    staged = stage_by_airport(spark, data_dir, f"{ctx0.out_dir}/staged", icaos)
     frames = []
-    for icao in sorted(icaos):
-        ctx = _ctx(spark, data_dir, base.with_(airport=icao))
+    for icao in icaos:
+        ctx = Context(spark, data_dir, base.with_(airport=icao), staged_dir=staged)
         frames.append(ctx.ticks.select(F.lit(icao).alias("airport_icao"), *FL.TICK_COLUMNS))
     allt = reduce(DataFrame.unionByName, frames)
     path = f"{ctx0.out_dir}/tick_training_frame_all_airports"

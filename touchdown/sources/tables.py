@@ -56,15 +56,26 @@ def read_with_row_order(spark: SparkSession, root: str, name: str,
 
 @dataclass
 class Tables:
-    """Lazy access to the source tables below one folder."""
+    """Lazy access to the source tables below one folder.
+
+    With ``staged_dir`` and ``airport``, tables staged by airport are read
+    from that airport's partition of the staged copy.
+    """
 
     spark: SparkSession
     root: str
+    staged_dir: str | None = None
+    airport: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            from touchdown.sources.staging import STAGED, read_staged
+
+            if self.staged_dir and name in STAGED:
+                self._cache[name] = read_staged(self.spark, self.staged_dir, name, self.airport)
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
