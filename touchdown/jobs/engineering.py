@@ -130,11 +130,16 @@ def time_grid(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None)
     return FL.tick_grid(ctx.flights, ctx.cfg)
 
 
-def write_tick_frame(ticks: DataFrame, path: str, airport_col: str = "airport_icao") -> None:
-    """Store ticks partitioned by airport, clustered by flight and sorted by time within files."""
+def write_tick_frame(ticks: DataFrame, path: str, airport_col: str = "airport_icao",
+                     mode: str = "errorifexists") -> None:
+    """Store ticks partitioned by airport, clustered by flight and sorted by time within files.
+
+    With ``mode='overwrite'`` only the airports written are replaced
+    (dynamic partition overwrite); by default an existing folder is an error.
+    """
     (ticks.repartition(airport_col, "gufi")
      .sortWithinPartitions(airport_col, "gufi", "timestamp")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(airport_col).parquet(path))
 
 

@@ -267,7 +267,7 @@ def random_forest_residual(spark: SparkSession, data_dir: str, cfg: RunConfig |
     p = {**MO.FOREST_DEFAULTS, **(params or {})}
     model, scored = _fit_and_score(ctx, "RandomForestRegressor", MO.forest(p, ctx.cfg.seed), p,
                                    "pred_RandomForestRegressor")
-    sample_rows(ctx.ticks, 10, ctx.cfg.seed).write.mode("overwrite").parquet(
+    sample_rows(ctx.ticks, 10, ctx.cfg.seed).write.mode("errorifexists").parquet(
         f"{ctx.out_dir}/models/RandomForestRegressor/examples")
     return scored.select(*KEYS, "pred_RandomForestRegressor")
 
@@ -337,7 +337,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None
     out = spark.createDataFrame([(*t, rank[i]) for i, t in enumerate(table)],
                                 "n_estimators int, max_features string, min_samples_leaf int, "
                                 "min_samples_split int, max_depth int, mean_absolute_error double, rank int")
-    out.coalesce(1).write.mode("overwrite").parquet(f"{ctx.out_dir}/models/RandomForestRegressor_search/candidates")
+    out.coalesce(1).write.mode("errorifexists").parquet(f"{ctx.out_dir}/models/RandomForestRegressor_search/candidates")
     return out
 
 
@@ -350,7 +350,7 @@ def score_models(spark: SparkSession, data_dir: str, cfg: RunConfig | None = Non
         *KEYS, "group", "pred_baseline", "pred_RandomForestRegressor")
     path = f"{ctx.out_dir}/scored"
     t0 = time.time()
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
     n = back.count()
     spark.createDataFrame([("RandomForestRegressor", (time.time() - t0) / max(n, 1))],

@@ -162,7 +162,7 @@ def upstream_runway_prediction(spark: SparkSession, data_dir: str, cfg: RunConfi
 
     ctx = _ctx(spark, data_dir, cfg)
     path = f"{ctx.out_dir}/models/arrival_runway"
-    fit_runway_model(ctx.t.runway_model_inputs, ctx.cfg.seed).write().overwrite().save(path)
+    fit_runway_model(ctx.t.runway_model_inputs, ctx.cfg.seed).write().save(path)
     model = PipelineModel.load(path)
     la = FL.lookahead_join(ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS), ctx.t.runway_model_inputs, ctx.cfg)
     return score_upstream_model(la, model).select("gufi", "timestamp", "predicted_arrival_runway")
@@ -205,15 +205,15 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, cfg: RunConfig | None
                                                          ctx.cfg.seed), p, f"pred_{m}", groups=("train", "test"))
         scored = scored.join(s.select("gufi", "timestamp", f"pred_{m}"), ["gufi", "timestamp"], "left")
     path = f"{ctx.out_dir}/evaluation"
-    scored.write.mode("overwrite").parquet(f"{path}/scored")
+    scored.write.mode("errorifexists").parquet(f"{path}/scored")
     back = spark.read.parquet(f"{path}/scored")
     long = EV.long_predictions(back, {m: f"pred_{m}" for m in models}, ["group", MJ.LABEL])
-    EV.median_error_by_lookahead(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/median_error_by_lookahead")
-    EV.error_quantiles_by_lookahead(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/error_quantiles")
-    EV.percent_within(long, MJ.LABEL).write.mode("overwrite").parquet(f"{path}/percent_within")
-    sample_rows(back, 10, ctx.cfg.seed).write.mode("overwrite").parquet(f"{path}/examples")
+    EV.median_error_by_lookahead(long, MJ.LABEL).write.mode("errorifexists").parquet(f"{path}/median_error_by_lookahead")
+    EV.error_quantiles_by_lookahead(long, MJ.LABEL).write.mode("errorifexists").parquet(f"{path}/error_quantiles")
+    EV.percent_within(long, MJ.LABEL).write.mode("errorifexists").parquet(f"{path}/percent_within")
+    sample_rows(back, 10, ctx.cfg.seed).write.mode("errorifexists").parquet(f"{path}/examples")
     metrics = EV.error_metrics(long, MJ.LABEL)
-    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    metrics.write.mode("errorifexists").parquet(f"{path}/metrics")
     return spark.read.parquet(f"{path}/metrics")
 
 
@@ -250,7 +250,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
     long = EV.long_predictions(scored, {"baseline": "pred_baseline",
                                         "RandomForestRegressor": "pred_RandomForestRegressor"}, ["group", MJ.LABEL])
     out = EV.error_metrics(long, MJ.LABEL).withColumn("run_seconds", F.lit(time.time() - t0))
-    out.write.mode("overwrite").parquet(f"{ctx.out_dir}/end_to_end_metrics")
+    out.write.mode("errorifexists").parquet(f"{ctx.out_dir}/end_to_end_metrics")
     return spark.read.parquet(f"{ctx.out_dir}/end_to_end_metrics")
 
 

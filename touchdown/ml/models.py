@@ -117,13 +117,13 @@ class ResidualModel:
 
     def save(self, path: str) -> None:
         """Store the MLlib model and a JSON record of parameters and feature names."""
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.write().save(f"{path}/model")
         meta = {"name": self.name, "base": self.base, "params": self.params,
                 "features": self.features.names(), "vocab": self.features.vocab,
                 "runways": self.features.runways, "classes": self.features.classes,
                 "training_rows": self.training_rows, "training_seconds": self.training_seconds}
         spark = _active()
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{path}/meta")
 
 

@@ -2,7 +2,7 @@
 
 An extract is named by the job, the airport and the date range, and may
 carry a version.  Layout: ``<root>/<name>/airport=<icao>/range=<start>_<end>[/version=<v>]``.
-Writes replace only the partition they produce.
+Nothing existing is replaced unless the caller asks for it.
 """
 
 from __future__ import annotations
@@ -25,10 +25,14 @@ def extract_path(root: str, name: str, airport: str, start, end, version: str |
 
 
 def write_extract(df: DataFrame, root: str, name: str, airport: str, start, end,
-                  version: str | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as the named extract and return its folder."""
+                  version: str | None = None, fmt: str = "parquet", mode: str = "errorifexists") -> str:
+    """Write ``df`` as the named extract and return its folder.
+
+    An existing extract is an error unless ``mode`` says otherwise; use a
+    ``version`` to keep several runs of the same airport and range.
+    """
     path = extract_path(root, name, airport, start, end, version)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if fmt == "csv":
         writer = writer.option("header", True).option(
             "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -54,7 +54,7 @@ def stage_by_airport(spark: SparkSession, data_dir: str, out_dir: str, airports:
         "position_reports": _by_flight(read_table(spark, data_dir, "position_reports"), landing_flights),
     }
     for name, df in staged.items():
-        df.write.mode("overwrite").partitionBy(AIRPORT).parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").partitionBy(AIRPORT).parquet(f"{out_dir}/{name}")
     return out_dir
 
 
