@@ -35,12 +35,13 @@ def test_asof_backward_takes_whole_row_and_latest_tie(spark):
 
 
 def test_asof_forward_with_tolerance(spark):
-    right = spark.createDataFrame([("a", 600.0, "p"), ("a", 900.0, "q"), ("a", 900.0, "r")],
-                                  "k string, la double, v string")
+    right = spark.createDataFrame([("a", 600.0, "p", 1), ("a", 900.0, "q", 1), ("a", 900.0, "r", 2)],
+                                  "k string, la double, v string, t int")
     left = spark.createDataFrame([("a", float(x)) for x in (479, 480, 600, 601, 800)] + [("a", None)],
                                  "k string, L double")
+    # the smallest t wins among rows with equal lookahead
     out = asof_join(left, right, ["k"], "L", "la", ["v"], direction="forward", tolerance=120,
-                    tie_break=[F.col("v").desc()], bucket_width=100).collect()
+                    tie_break=[-F.col("t")], bucket_width=100).collect()
     got = {r.L: r.v for r in out}
     assert got == {479.0: None, 480.0: "p", 600.0: "p", 601.0: None, 800.0: "q", None: None}
 

@@ -8,4 +8,4 @@ operator is a lazy DataFrame transformation; nothing is collected to the
 driver except model parameters and one-row configuration lookups.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "ml"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "ml", "jobs"]

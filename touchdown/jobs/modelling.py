@@ -209,7 +209,7 @@ def feed_error_by_lookahead(spark: SparkSession, data_dir: str, cfg: RunConfig |
     frame = ctx.persist(ctx.model_frame.select(*KEYS, "group", LABEL, FL.BEST, "arrival_runway_eta_tbfm",
                                                "arrival_runway_sta_tbfm"))
     with_tfms = asof_join(frame, ctx.tfms_x, ["gufi"], "timestamp", "timestamp", ["tfms_eta"],
-                          tie_break=[F.col("tfms_eta").asc_nulls_first()], bucket_width=ctx.cfg.asof_bucket_seconds)
+                          tie_break=[F.col("tfms_eta")], bucket_width=ctx.cfg.asof_bucket_seconds)
     feeds = F.array(*[F.struct(F.lit(n).alias("feed"), F.col(c).alias("v")) for n, c in
                       (("best", FL.BEST), ("tbfm_eta", "arrival_runway_eta_tbfm"),
                        ("tbfm_sta", "arrival_runway_sta_tbfm"), ("tfms_eta", "tfms_eta"))])

@@ -12,14 +12,13 @@ from pyspark.sql import types as T
 from touchdown.jobs import modelling as MJ
 from touchdown.jobs.context import Context
 from touchdown.jobs.engineering import write_tick_frame
-from touchdown.ml import features as FE
 from touchdown.ml import models as MO
 from touchdown.operators import evaluation as EV
 from touchdown.operators.batches import batch_bounds, merge_batches as _merge
-from touchdown.operators.sampling import sample_flag, sample_rows
+from touchdown.operators.sampling import sample_rows
 from touchdown.plans import flights as FL
 from touchdown.plans.config import RunConfig
-from touchdown.sources.extracts import extract_path, read_csv_typed, write_extract
+from touchdown.sources.extracts import read_csv_typed, write_extract
 from touchdown.sources.schemas import RUNWAY_DETECTIONS
 
 
@@ -253,8 +252,3 @@ def end_to_end_run(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
     out.write.mode("errorifexists").parquet(f"{ctx.out_dir}/end_to_end_metrics")
     return spark.read.parquet(f"{ctx.out_dir}/end_to_end_metrics")
 
-
-__all__ = ["build_snapshot_table", "build_training_set", "csv_extract_roundtrip", "end_to_end_run",
-           "feature_matrix", "fit_runway_model", "merge_batches", "rebuild_training_set_batches",
-           "score_upstream_model", "train_and_evaluate", "upstream_runway_prediction", "write_batches",
-           "extract_path", "sample_flag", "FE"]

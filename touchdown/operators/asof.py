@@ -46,27 +46,27 @@ def running_last(df: DataFrame, keys: Sequence[str], on: str, order: Sequence[Co
                  values: Sequence[str], bucket_width: float) -> DataFrame:
     """Add ``<v>__last`` = the last non-null ``v`` at or before each row, per key.
 
-    ``on`` is a numeric column that increases along ``order`` (``order``
-    breaks ties within equal ``on``).  Rows with a null ``on`` get nulls.
+    ``on`` is a numeric column that increases along ``order``; ``order`` is a
+    list of columns compared ascending with nulls lowest (a struct of them is
+    the row's position).  Rows with a null ``on`` get nulls.  The in-bucket
+    answer is a running window; each bucket's final state is a partial
+    ``max`` over the same rows, so the window runs once.
     """
     keys = list(keys)
     df = df.withColumn(_BUCKET, F.floor(F.col(on) / F.lit(float(bucket_width))))
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    staged = df.select(
-        "*",
-        *[F.last(v, ignorenulls=True).over(run).alias(f"{v}__run") for v in values],
-        *[F.last(v, ignorenulls=True).over(whole).alias(f"{v}__end") for v in values],
-    )
-    ends = (staged.where(F.col(_BUCKET).isNotNull())
+    position = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
+    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*[c.asc_nulls_first() for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    staged = df.select("*", *[F.last(v, ignorenulls=True).over(w).alias(f"{v}__run") for v in values])
+    ends = (df.where(F.col(_BUCKET).isNotNull())
             .groupBy(*keys, _BUCKET)
-            .agg(*[F.first(f"{v}__end", ignorenulls=True).alias(f"{v}__end") for v in values]))
+            .agg(*[F.max(F.when(F.col(v).isNotNull(), F.struct(position.alias("p"), F.col(v).alias("v"))))
+                   .alias(f"{v}__end") for v in values]))
     prior = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(*keys, _BUCKET,
-                        *[F.last(f"{v}__end", ignorenulls=True).over(prior).alias(f"{v}__carry")
+                        *[F.last(F.col(f"{v}__end.v"), ignorenulls=True).over(prior).alias(f"{v}__carry")
                           for v in values])
-    joined = staged.drop(*[f"{v}__end" for v in values]).join(carry, [*keys, _BUCKET], "left")
+    joined = staged.join(carry, [*keys, _BUCKET], "left")
     return joined.select(
         *[c for c in df.columns if c != _BUCKET],
         *[F.coalesce(F.col(f"{v}__run"), F.col(f"{v}__carry")).alias(f"{v}__last") for v in values],
@@ -82,7 +82,7 @@ def fill_forward(df: DataFrame, keys: Sequence[str], on: str, values: Sequence[s
     """
     num = _numeric_on(df, on)
     staged = df.withColumn(_ON, num)
-    filled = running_last(staged, keys, _ON, [F.col(_ON).asc(), *tie_break], values, bucket_width)
+    filled = running_last(staged, keys, _ON, [F.col(_ON), *tie_break], values, bucket_width)
     return filled.select(
         *[F.col(f"{c}__last").alias(c) if c in values else F.col(c) for c in df.columns])
 
@@ -100,8 +100,9 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
     * ``tolerance`` (seconds for timestamps, units otherwise) drops matches
       farther away than that.
     * Among right rows sharing the matched ``right_on``, the greatest under
-      ``tie_break`` (sort expressions over right columns; by default the
-      payload columns ascending, nulls lowest) is taken.
+      ``tie_break`` (columns over the right row compared in order, nulls
+      lowest; by default the payload columns) is taken.  To prefer the
+      smallest of a timestamp, pass its negated epoch value.
 
     The whole right row is taken, nulls included.  Left rows with a null
     ``left_on`` or without a match keep null payload columns; every left row
@@ -114,25 +115,25 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
         raise ValueError(f"direction must be backward or forward, not {direction!r}")
     payload = list(payload) if payload is not None else [
         c for c in right.columns if c not in by and c != right_on]
-    tie_break = list(tie_break) if tie_break is not None else [
-        F.col(c).asc_nulls_first() for c in payload]
+    tie_break = list(tie_break) if tie_break is not None else [F.col(c) for c in payload]
     sign = F.lit(1.0 if direction == "backward" else -1.0)
 
     right_struct = F.struct(F.col(right_on).alias("__on"), *[F.col(c) for c in payload])
+    ties = [f"__asof_tb{i}" for i in range(len(tie_break))]
     r = (right.where(F.col(right_on).isNotNull())
          .where(F.lit(True) if not by else F.coalesce(*[F.col(k).isNull() for k in by]) == F.lit(False))
          .select(*by, (_numeric_on(right, right_on) * sign).alias(_ON),
                  F.lit(0 if allow_exact_matches else 2).alias(_SIDE),
-                 right_struct.alias(_VAL), *[F.col(c) for c in payload]))
+                 right_struct.alias(_VAL), *[e.alias(n) for e, n in zip(tie_break, ties)]))
     val_type = r.schema[_VAL].dataType
     left_struct = F.struct(*[F.col(c) for c in left.columns])
     lt = left.select(*by, (_numeric_on(left, left_on) * sign).alias(_ON), F.lit(1).alias(_SIDE),
                      F.lit(None).cast(val_type).alias(_VAL),
-                     *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in payload],
+                     *[F.lit(None).cast(r.schema[n].dataType).alias(n) for n in ties],
                      left_struct.alias("__asof_left"))
     r = r.withColumn("__asof_left", F.lit(None).cast(lt.schema["__asof_left"].dataType))
     both = r.unionByName(lt)
-    order = [F.col(_ON).asc(), F.col(_SIDE).asc(), *tie_break]
+    order = [F.col(_ON), F.col(_SIDE), *[F.col(n) for n in ties]]
     matched = running_last(both, by, _ON, order, [_VAL], bucket_width).where(F.col(_SIDE) == 1)
     val = F.col(f"{_VAL}__last")
     if tolerance is not None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.functions.time import epoch_micros
 
 
 def time_grid(df: DataFrame, key: str, start: str, stop: str, step_seconds: float = 30.0,
@@ -30,5 +29,3 @@ def time_grid(df: DataFrame, key: str, start: str, stop: str, step_seconds: floa
     ts = F.timestamp_add("MICROSECOND", F.col("__k") * F.lit(step_us), F.col("__start"))
     return ticks.select(F.col(key), ts.alias(ts_name), *[F.col(c) for c in keep])
 
-
-__all__ = ["time_grid", "epoch_micros"]

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchdown.operators.relational import not_null_all
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -70,5 +69,3 @@ def differs(a: Column, b: Column) -> Column:
     """True where ``a`` and ``b`` differ, a null on either side counting as differing."""
     return ~F.coalesce(a == b, F.lit(False))
 
-
-__all__ = ["attrition_table", "column_profile", "cumulative_attrition", "differs", "not_null_all"]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.functions.time import add_seconds, operational_date, seconds_between
+from touchdown.functions.time import add_seconds, epoch_micros, operational_date, seconds_between
 from touchdown.operators.asof import asof_join, fill_forward
 from touchdown.operators.grid import time_grid
 from touchdown.operators.relational import distinct_rows, one_row_per_key, suffix_columns
@@ -249,7 +249,7 @@ def route_state(ticks: DataFrame, routes_x: DataFrame, cfg: RunConfig) -> DataFr
     count = F.when(F.col("fix_list_values").isNotNull(), F.size("fix_list_values")).cast("int")
     right = routes_x.select("gufi", "timestamp", "route_text", count.alias("route_fix_count"))
     out = asof_join(ticks, right, ["gufi"], "timestamp", "timestamp",
-                    ["route_text", "route_fix_count"], tie_break=[F.col("route_text").asc_nulls_first()],
+                    ["route_text", "route_fix_count"], tie_break=[F.col("route_text")],
                     right_on_alias="route_timestamp", bucket_width=cfg.asof_bucket_seconds)
     return out
 
@@ -267,7 +267,7 @@ def lookahead_join(ticks: DataFrame, runway_inputs: DataFrame, cfg: RunConfig) -
     left = ticks.withColumn("lookahead_arr_rwy", F.col(BEST_SECONDS))
     out = asof_join(left, right, ["gufi"], "lookahead_arr_rwy", "lookahead", ["timestamp", *others],
                     direction="forward", tolerance=cfg.lookahead_tolerance_seconds,
-                    tie_break=[F.col("timestamp").desc(), *[F.col(c).asc_nulls_first() for c in others]],
+                    tie_break=[-epoch_micros(F.col("timestamp")), *[F.col(c) for c in others]],
                     suffix="_arr_rwy", bucket_width=cfg.asof_bucket_seconds)
     return out
 
@@ -308,7 +308,6 @@ def neighbour_counts(ticks: DataFrame, states: DataFrame, cfg: RunConfig) -> Dat
     A tick's own runway and estimate are its flight's state at the tick; a
     tick with either null gets null counts.  See :mod:`touchdown.operators.bands`.
     """
-    from touchdown.functions.time import epoch_micros
     from touchdown.operators.bands import band_counts
 
     own = asof_join(ticks.select("gufi", "timestamp"), states.select("gufi", "timestamp", "runway", "best"),

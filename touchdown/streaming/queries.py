@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.streaming.core import read_state, read_stream, run_update_query
+from touchdown.streaming.core import read_state, run_update_query
 
 
 def first_tracked_stream(messages: DataFrame, airport: str) -> DataFrame:
