@@ -47,26 +47,29 @@ def running_last(df: DataFrame, keys: Sequence[str], on: str, order: Sequence[Co
     """Add ``<v>__last`` = the last non-null ``v`` at or before each row, per key.
 
     ``on`` is a numeric column that increases along ``order``; ``order`` is a
-    list of columns compared ascending with nulls lowest (a struct of them is
-    the row's position).  Rows with a null ``on`` get nulls.  The in-bucket
-    answer is a running window; each bucket's final state is a partial
-    ``max`` over the same rows, so the window runs once.
+    list of columns compared ascending with nulls lowest.  Rows with a null
+    ``on`` get nulls.  One window over ``(key, bucket)`` gives both the
+    running answer and each bucket's final state; the final states are
+    carried forward over buckets and joined back.
     """
     keys = list(keys)
     df = df.withColumn(_BUCKET, F.floor(F.col(on) / F.lit(float(bucket_width))))
-    position = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
-    w = (Window.partitionBy(*keys, _BUCKET).orderBy(*[c.asc_nulls_first() for c in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = df.select("*", *[F.last(v, ignorenulls=True).over(w).alias(f"{v}__run") for v in values])
-    ends = (df.where(F.col(_BUCKET).isNotNull())
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*[c.asc_nulls_first() for c in order])
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staged = df.select(
+        "*",
+        *[F.last(v, ignorenulls=True).over(run).alias(f"{v}__run") for v in values],
+        *[F.last(v, ignorenulls=True).over(whole).alias(f"{v}__end") for v in values],
+    )
+    ends = (staged.where(F.col(_BUCKET).isNotNull())
             .groupBy(*keys, _BUCKET)
-            .agg(*[F.max(F.when(F.col(v).isNotNull(), F.struct(position.alias("p"), F.col(v).alias("v"))))
-                   .alias(f"{v}__end") for v in values]))
+            .agg(*[F.first(f"{v}__end", ignorenulls=True).alias(f"{v}__end") for v in values]))
     prior = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(*keys, _BUCKET,
-                        *[F.last(F.col(f"{v}__end.v"), ignorenulls=True).over(prior).alias(f"{v}__carry")
+                        *[F.last(f"{v}__end", ignorenulls=True).over(prior).alias(f"{v}__carry")
                           for v in values])
-    joined = staged.join(carry, [*keys, _BUCKET], "left")
+    joined = staged.drop(*[f"{v}__end" for v in values]).join(carry, [*keys, _BUCKET], "left")
     return joined.select(
         *[c for c in df.columns if c != _BUCKET],
         *[F.coalesce(F.col(f"{v}__run"), F.col(f"{v}__carry")).alias(f"{v}__last") for v in values],
