@@ -18,6 +18,7 @@ def frame(spark, sf001):
 
 
 @pytest.mark.parametrize("job,col", [(M.random_forest_residual, "pred_RandomForestRegressor"),
+                                     (M.boosted_trees_residual, "pred_XGBRegressor"),
                                      (M.lasso_residual, "pred_Lasso")])
 def test_model_laws(spark, sf001, frame, job, col):
     scored = job(spark, sf001)
