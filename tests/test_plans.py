@@ -44,3 +44,16 @@ def test_windows_are_partitioned(ctx):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "__asof_bucket" in line or "gufi" in line, line
+
+
+def test_landing_band_join_keys_on_time_bucket(ctx):
+    plan = physical(ctx.landing_x.select("*"))
+    joins = [line for line in plan.splitlines() if "Join" in line and "gufi" in line and "Inner" in line]
+    assert joins, plan
+    assert all("bucket" in line for line in joins), joins
+
+
+def test_asof_windows_partition_by_key_and_bucket(ctx):
+    plan = physical(ctx.tbfm_at_tick.select("*"))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "__asof_val" in line]
+    assert windows and all("__asof_bucket" in line for line in windows), windows
