@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from touchdown.llm.storage import text_session
 
@@ -30,20 +31,23 @@ END_OF_TEXT = 2
 POOL = 192
 #: Distinct words whose ids one Python worker remembers.
 REMEMBERED = 400_000
-PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+#: Letters of western languages, then ASCII marks other than the apostrophe.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
     """Token ids of texts, with the ids of words remembered.
 
     For tokenizers that drop white space, a text's ids are those of its words,
-    one after the other; a word of ASCII letters and closing marks falls in
-    two parts in the same way.
+    one after the other.  A word of plain letters and closing marks falls in
+    two parts in the same way, and such parts go straight to the merges.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.parts: dict[str, list[int]] = {}
         self._forget()
 
@@ -52,18 +56,22 @@ class WordTokenizer:
         self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
         self.ends = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        split = [PLAIN.fullmatch(w) for w in words]
-        needed = {p for w, m in zip(words, split) for p in (m.groups() if m else (w,))} - self.parts.keys() - {""}
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-            needed = {p for w, m in zip(words, split) for p in (m.groups() if m else (w,))} - {""}
-        needed = list(needed)
-        for part, found in zip(needed, self.tokenizer.encode_batch_fast(needed, add_special_tokens=False)):
-            self.parts[part] = found.ids
-        self.parts[""] = []
-        for w, m in zip(words, split):
-            ids = self.parts[m[1]] + self.parts[m[2]] if m else self.parts[w]
+    def _part(self, part: str) -> list[int]:
+        found = self.parts.get(part)
+        if found is None:
+            if len(self.parts) > REMEMBERED:
+                self.parts.clear()
+            plain = part if part.isascii() else "".join(x for x, _ in self.as_bytes.pre_tokenize_str(part))
+            found = self.parts[part] = [t.id for t in self.merges.tokenize(plain)] if part else []
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        for w in words:
+            plain = PLAIN.fullmatch(w)
+            if plain:
+                ids = self._part(plain[1].lower()) + self._part(plain[2])
+            else:
+                ids = self.tokenizer.encode(w, add_special_tokens=False).ids
             at = len(self.places)
             self.places[w] = at
             while self.used + len(ids) > len(self.flat):
@@ -81,7 +89,7 @@ class WordTokenizer:
             if len(self.places) + len(new) > REMEMBERED:
                 self._forget()
                 new = set(words)
-            self._learn(sorted(new))
+            self._learn(new)
         at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         start, size = self.ends[at], self.ends[at + 1] - self.ends[at]
         return self.flat[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
