@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.llm.components import connected_components
@@ -93,22 +93,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.where(100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def _parted(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one component yet."""
-    of_a, of_b = (groups.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-    known = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return known.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
     """``key, n_shingles, component_id, kept`` for every row.
 
     Documents link where their sets of ``words``-word shingles have a Jaccard
     similarity of 0.8 or more; ``component_id`` is the smallest key reached by
     links.  Equal sets are one node, so copies never multiply.  Members of a
-    table's bucket are first compared with its smallest member, then with
-    every member that is still in another component, so large groups of near
-    copies cost about one comparison a document and no link is given up.
+    table's bucket are first compared with the smallest members of their
+    buckets, then with every member that is still in another component, so
+    large groups of near copies cost a few comparisons a document and no link
+    is given up.
 
     Documents without words link with nothing.  Rows without a key are
     returned with a null component, kept, and link with nothing.  Rows that
@@ -128,18 +122,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             .select("id", "n", F.xxhash64("i", "l", "j", "r").alias("key")))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = stored(keys.join(shared, "key").select("key", "id", "n", "first"), "buckets")
-    stars = stored(members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
-                   "candidates")
-
     sets = stored(_shingle_sets(docs.join(members.select("id").distinct(), "id"), words), "shingle_sets")
 
-    nearest = stars.groupBy("a").agg(F.min("b").alias("b"))
+    nearest = members.where("id != first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b"))
     links = stored(_confirmed(nearest, sets), "links")
+    for pairs in (_next_nearest, _unsettled):
+        groups = stored(connected_components(links, "a", "b"), "groups")
+        links = links.unionByName(stored(_confirmed(pairs(_open_buckets(members, groups), sets), sets), "links"))
     groups = stored(connected_components(links, "a", "b"), "groups")
-    links = links.unionByName(stored(_confirmed(_parted(stars, groups), sets), "links"))
-    groups = stored(connected_components(links, "a", "b"), "groups")
-    rest = stored(_confirmed(_unsettled(members, groups), sets), "links")
-    groups = stored(connected_components(links.unionByName(rest), "a", "b"), "groups")
 
     classes = nodes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     found = signed.join(classes, "content", "left")
@@ -149,23 +139,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in one bucket but not in one component, other than those with the bucket's smallest member.
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their own ``c`` and that of the smallest member."""
+    placed = members.join(groups, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+    several = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"),
+                                        F.max(F.when(F.col("id") == F.col("first"), F.col("c"))).alias("lead"))
+    return stored(placed.join(several.where("low < high").select("key", "lead"), "key"), "open_buckets")
+
+
+def _next_nearest(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """For members outside the component of their bucket's smallest member, up to eight such smallest members."""
+    outside = placed.where("c != lead").groupBy(F.col("id").alias("a")).agg(F.collect_set("first").alias("others"))
+    return outside.select("a", F.explode(F.slice(F.sort_array("others"), 1, 8)).alias("b"))
+
+
+def _unsettled(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of open documents in different components that can still be similar enough.
 
-    One side of a pair is always outside the smallest member's component, so
-    a large settled group is never paired with itself.
+    With every set's shingles in one order, rarest first, two sets that share
+    enough must already share one among their first fifths, and what follows
+    their first common shingle must still suffice.  Loose copies, each with
+    edits of its own, begin with those edits and pair with few others.  One side of a pair is always outside the component of its
+    bucket's smallest member, so a settled group is never paired with itself.
     """
-    of = groups.select("id", "component")
-    placed = members.join(of, "id", "left").select("key", "id", "n", "first", F.coalesce("component", "id").alias("c"))
-    open_keys = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    placed = stored(placed.join(open_keys.select("key"), "key", "left_semi"), "open_buckets")
-    lead = placed.where("id = first").select("key", F.col("c").alias("lead"))
-    outside = placed.join(lead, "key").where("c != lead AND id != first").select(
-        "key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("c").alias("c_a"))
-    others = placed.where("id != first").select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("c").alias("c_b"))
-    similar = f"100 * least(n_a, n_b) >= {SIMILAR_PERCENT} * greatest(n_a, n_b)"
-    pairs = outside.join(others, "key").where("c_a != c_b").where(similar)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    open_ids = placed.groupBy("id").agg(F.first("c").alias("c"), F.first("n").alias("n"),
+                                        F.max(F.col("c") != F.col("lead")).alias("outside"))
+    each = sets.join(open_ids, "id").select("id", "c", "n", "outside", F.explode("shingles").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(1)), "shingle"))
+    early = (each.join(holders, "shingle", "left").withColumn("rank", rank)
+             .where(f"rank <= n - ceil(n * {SIMILAR_PERCENT} / 100) + 1 AND holders > 1"))
+    early = stored(early.select("id", "c", "n", "outside", "shingle", "rank"), "rare_shingles")
+    side = ("id", "n", "c", "rank")
+    outside = early.where("outside").select("shingle", *[F.col(x).alias(f"{x}_a") for x in side])
+    others = early.select("shingle", *[F.col(x).alias(f"{x}_b") for x in side])
+    pairs = outside.join(others, "shingle").where("c_a != c_b").where(
+        f"{100 + SIMILAR_PERCENT} * (least(n_a - rank_a, n_b - rank_b) + 1) >= {SIMILAR_PERCENT} * (n_a + n_b)")
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
