@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from touchdown.operators.relational import drop_missing
 from touchdown.operators.sampling import sample_flag, sample_rows
 from touchdown.plans import flights as FL
 from touchdown.plans.config import RunConfig
+from touchdown.session import shared_dir
 
 KEYS = ("gufi", "timestamp")
 LABEL = DEFAULT_TARGET.name
@@ -245,7 +248,8 @@ def _fit_and_score(ctx: Context, name: str, estimator, params: dict, out_col: st
     prepared = ctx.persist(_prepared(ctx))
     feats = feats or _fitted_features(ctx, prepared)
     fit_rows = _fit_rows(prepared)
-    model = MO.fit_residual(name, estimator, fit_rows, feats, params=params, require_features=require_features)
+    model = MO.fit_residual(name, estimator, fit_rows, feats, params=params, require_features=require_features,
+                            scaled=name == "XGBRegressor")
     model.save(f"{ctx.out_dir}/models/{name}")
     scored = model.predict(prepared.where(F.col("group").isin(*groups)), out=out_col)
     if require_features:
@@ -371,11 +375,15 @@ def run_summary(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None
     models = F.array(F.struct(F.lit("baseline").alias("model"), F.lit(1).alias("nf")),
                      F.struct(F.lit("RandomForestRegressor").alias("model"),
                               F.lit(len(feats.names())).alias("nf")))
+    told = F.when(F.col("model") == "baseline", F.struct(F.lit("{}").alias("parameters"), F.array(F.lit(MO.BASE)).alias(
+        "features"))).otherwise(F.struct(F.lit(json.dumps(MO.FOREST_DEFAULTS)).alias("parameters"),
+                                         F.array(*map(F.lit, feats.names())).alias("features")))
     out = counts.select(F.explode(models).alias("m"), "tr", "te").select(
         F.col("m.model").alias("model"), F.lit(ctx.cfg.airport).alias("airport_icao"),
         F.col("tr").cast("long").alias("num_training_samples"), F.col("te").cast("long").alias("num_test_samples"),
         F.col("m.nf").cast("int").alias("num_features"))
-    path = f"{ctx.out_dir}/runs"
-    out.withColumn("parameters", F.lit(str(dict(MO.FOREST_DEFAULTS)))).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("parameters")
+    runs, run_id = f"{shared_dir(spark)}/touchdown/runs", ctx.cfg.run_id or uuid.uuid4().hex
+    out.withColumn("run_id", F.lit(run_id)).withColumn("told", told).select("*", "told.*").drop("told").write.mode(
+        "append").parquet(runs)
+    return spark.read.parquet(runs).where(F.col("run_id") == run_id).select(*out.columns)
 

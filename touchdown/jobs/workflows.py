@@ -18,6 +18,7 @@ from touchdown.operators.batches import batch_bounds, merge_batches as _merge
 from touchdown.operators.sampling import sample_rows
 from touchdown.plans import flights as FL
 from touchdown.plans.config import RunConfig
+from touchdown.session import run_dir
 from touchdown.sources.extracts import read_csv_typed, write_extract
 from touchdown.sources.schemas import RUNWAY_DETECTIONS
 
@@ -77,7 +78,7 @@ def merge_batches(spark: SparkSession, data_dir: str, cfg: RunConfig | None = No
                   overlap_days: int = 1) -> DataFrame:
     """Tick frames of overlapping batches merged; a tick in several batches comes from the latest."""
     ctx = _ctx(spark, data_dir, cfg)
-    path = f"{ctx.out_dir}/tick_batches"
+    path = run_dir(spark, "tick_batches", ctx.cfg.run_id)
     write_batches(spark, data_dir, ctx.cfg, path, batch_days, overlap_days)
     merged = _merge([spark.read.parquet(path)], ["gufi", "timestamp"])
     return merged.select("gufi", "timestamp", F.col("batch_index").cast("int"), *FL.TICK_COLUMNS[2:])
@@ -87,7 +88,7 @@ def rebuild_training_set_batches(spark: SparkSession, data_dir: str, cfg: RunCon
                                  batch_days: int = 10, overlap_days: int = 1) -> DataFrame:
     """Incremental training-set build in overlapping batches, restartable, merged with the later batch winning."""
     ctx = _ctx(spark, data_dir, cfg)
-    path = f"{ctx.out_dir}/training_set_batches"
+    path = run_dir(spark, "training_set_batches", ctx.cfg.run_id)
     write_batches(spark, data_dir, ctx.cfg, path, batch_days, overlap_days, frame="training_set")
     return _merge([spark.read.parquet(path)], ["gufi", "timestamp"])
 
@@ -123,9 +124,11 @@ def fit_runway_model(inputs: DataFrame, seed: int = 1234):
     asm = VectorAssembler(inputCols=[f"{c}__i" for c in cats] + ["seconds_since_time_first_tracked", "lookahead"],
                           outputCol="__features")
     rf = RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred", numTrees=20,
-                                maxDepth=8, seed=seed, maxBins=128)
+                                maxDepth=8, seed=seed)
     rows = _runway_model_rows(inputs.where(F.col("arrival_runway_actual").isNotNull()))
     label = StringIndexer(inputCol="arrival_runway_actual", outputCol="__label").fit(rows)
+    idx = [i.fit(rows) for i in idx]
+    rf = rf.setMaxBins(max(32, *[len(i.labels) + 1 for i in idx]))
     fitted = Pipeline(stages=[*idx, asm, rf]).fit(label.transform(rows))
     back = IndexToString(inputCol="__pred", outputCol="predicted_arrival_runway", labels=label.labels)
     return PipelineModel(stages=[*fitted.stages, back])
@@ -239,7 +242,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
     flights = stored.persist(stored.flights)
     stored.__dict__["flights"] = flights
     if batch_days:
-        path = f"{ctx.out_dir}/tick_batches"
+        path = run_dir(spark, "tick_batches", ctx.cfg.run_id)
         write_batches(spark, data_dir, ctx.cfg, path, batch_days, overlap_days)
     t0 = time.time()
     params = dict(MO.FOREST_DEFAULTS)

@@ -70,9 +70,11 @@ def forest(params: dict | None = None, seed: int = 1234):
     from pyspark.ml.regression import RandomForestRegressor
 
     p = {**FOREST_DEFAULTS, **(params or {})}
+    if int(p["max_depth"]) > 30:
+        raise ValueError(f"max_depth is {p['max_depth']}; MLlib's trees have at most 30 levels")
     leaf = max(int(p["min_samples_leaf"]), -(-int(p["min_samples_split"]) // 2))
     return RandomForestRegressor(
-        numTrees=int(p["n_estimators"]), maxDepth=min(int(p["max_depth"]), 30),
+        numTrees=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
         featureSubsetStrategy="sqrt" if p["max_features"] == "sqrt" else "all",
         minInstancesPerNode=leaf, seed=seed, featuresCol="features", labelCol="__residual",
         predictionCol="__residual_hat", maxBins=64, subsamplingRate=1.0, bootstrap=True)
@@ -106,12 +108,13 @@ class ResidualModel:
     params: dict = field(default_factory=dict)
     training_rows: int | None = None
     training_seconds: float | None = None
+    scale: float = 1.0
 
     def predict(self, df: DataFrame, out: str | None = None, guarded: bool = True) -> DataFrame:
         """Add ``pred_<name>``: base plus fitted residual, guarded."""
         out = out or f"pred_{self.name}"
         scored = self.model.transform(self.features.transform(df))
-        raw = F.col(self.base) + F.col("__residual_hat")
+        raw = F.col(self.base) + F.col("__residual_hat") * self.scale
         pred = guard(raw, self.features.spec) if guarded else raw
         return scored.withColumn(out, pred).drop("features", "__residual_hat")
 
@@ -121,7 +124,7 @@ class ResidualModel:
         meta = {"name": self.name, "base": self.base, "params": self.params,
                 "features": self.features.names(), "vocab": self.features.vocab,
                 "runways": self.features.runways, "classes": self.features.classes,
-                "training_rows": self.training_rows, "training_seconds": self.training_seconds}
+                "scale": self.scale, "training_rows": self.training_rows, "training_seconds": self.training_seconds}
         spark = _active()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{path}/meta")
@@ -134,37 +137,49 @@ def _active():
 
 
 def fit_residual(name: str, estimator, train: DataFrame, features: FittedFeatures, label: str = DEFAULT_TARGET.name,
-                 base: str = BASE, params: dict | None = None, require_features: bool = False) -> ResidualModel:
-    """Fit ``estimator`` on ``label - base`` over the given (already filtered) training rows."""
+                 base: str = BASE, params: dict | None = None, require_features: bool = False,
+                 scaled: bool = False) -> ResidualModel:
+    """Fit ``estimator`` on ``label - base`` over the given (already filtered) training rows.
+
+    ``scaled`` divides the residuals by their spread while fitting.  Boosting
+    with absolute loss needs it: its steps have a fixed size, whatever the
+    residuals' unit.
+    """
     rows = train.withColumn("__residual", F.col(label) - F.col(base))
     if require_features:
         from touchdown.ml.spec import durations
-        rows = rows.where(F.lit(True) if not durations(features.spec) else
-                          F.coalesce(*[F.col(d.name).isNull() for d in durations(features.spec)]) == F.lit(False))
-    rows = features.transform(rows).select("features", "__residual")
+        for d in durations(features.spec):
+            rows = rows.where(F.col(d.name).isNotNull())
+    scale = 1.0
+    if scaled:
+        scale = rows.agg(F.stddev_pop("__residual")).first()[0] or 1.0
+        rows = rows.withColumn("__residual", F.col("__residual") / scale)
+    keys = [c for c in ("gufi", "timestamp") if c in rows.columns]
+    rows = features.transform(rows).select("features", "__residual", *keys)
     t0 = time.time()
-    data, n = sized_for_fit(rows)
+    data, n = ordered_for_fit(rows, keys)
     try:
         model = estimator.fit(data)
     finally:
         data.unpersist()
-    return ResidualModel(name, model, features, base, dict(params or {}), n, time.time() - t0)
+    return ResidualModel(name, model, features, base, dict(params or {}), n, time.time() - t0, scale)
+
+
+#: Partitions that fitting rows are dealt to, whatever their number.
+FIT_PARTITIONS = 32
 
 
-def sized_for_fit(rows: DataFrame, rows_per_partition: int = 250_000) -> tuple[DataFrame, int]:
-    """Cache the fitting rows in partitions of about ``rows_per_partition`` rows.
+def ordered_for_fit(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Cache the fitting rows, placed and ordered by ``keys``, and count them.
 
-    Tree learners make one pass per tree level; partitions sized to the data
-    keep per-task overhead small on small sets and spread large sets over
-    the cluster.  Returns the cached frame and its row count.
+    Tree learners draw their samples by partition and position, so the same
+    rows give the same model in every run and at every size of cluster.
     """
     from pyspark import StorageLevel
 
-    n = rows.count()
-    parts = max(1, -(-n // rows_per_partition))
-    data = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-    return data, n
+    placed = rows.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys) if keys else rows.repartition(FIT_PARTITIONS)
+    data = placed.select("features", "__residual").persist(StorageLevel.MEMORY_AND_DISK)
+    return data, data.count()
 
 
 #: Configured model names and their builders; the baseline is not fitted.

@@ -20,6 +20,8 @@ column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,7 +126,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str
     right_struct = F.struct(F.col(right_on).alias("__on"), *[F.col(c) for c in payload])
     ties = [f"__asof_tb{i}" for i in range(len(tie_break))]
     r = (right.where(F.col(right_on).isNotNull())
-         .where(F.lit(True) if not by else F.coalesce(*[F.col(k).isNull() for k in by]) == F.lit(False))
+         .where(reduce(and_, [F.col(k).isNotNull() for k in by], F.lit(True)))
          .select(*by, (_numeric_on(right, right_on) * sign).alias(_ON),
                  F.lit(0 if allow_exact_matches else 2).alias(_SIDE),
                  right_struct.alias(_VAL), *[e.alias(n) for e, n in zip(tie_break, ties)]))

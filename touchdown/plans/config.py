@@ -31,6 +31,8 @@ class RunConfig:
     airport: str = "KQRA"
     start: _dt.datetime = _dt.datetime(2024, 3, 1)
     end: _dt.datetime = _dt.datetime(2024, 4, 1)
+    #: Names the run's stored state: batches and streams resume under the same id.
+    run_id: str | None = None
     lookback_hours: float = 12.0
     chunk_days: float = 1.0
     tick_seconds: float = 30.0

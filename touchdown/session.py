@@ -44,6 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/touchdown/{name}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
+    """The folder below the shared folder for one run of one job.
+
+    A job that can resume finds its state again under the same ``run_id``;
+    without one, the folder is new.
+    """
+    return f"{shared_dir(spark)}/touchdown/{name}/{run_id or uuid.uuid4().hex}"

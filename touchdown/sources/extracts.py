@@ -35,7 +35,8 @@ def write_extract(df: DataFrame, root: str, name: str, airport: str, start, end,
     writer = df.write.mode(mode)
     if fmt == "csv":
         writer = writer.option("header", True).option(
-            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         writer.csv(path)
     else:
         writer.parquet(path)
