@@ -104,8 +104,10 @@ def leaf_links(trees: Trees, block: int, cosine: float, x: np.ndarray, size: np.
                home: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of the rows at home with the members, as far as they belong to this block, and the groups they form."""
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    z = trees.rotate(x)
-    own = z[:, block].astype(np.float32)
+    width = trees.rotation.shape[1] // BLOCKS
+    turn = trees.rotation[:, block * width:(block + 1) * width]
+    own = unit.astype(np.float32) @ turn.astype(np.float32)
+    z, turned = np.zeros((len(x), BLOCKS, width)), np.zeros(len(x), bool)
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     homes, members = np.flatnonzero(home), np.flatnonzero(member)
     square = (own ** 2).sum(axis=1)
@@ -119,6 +121,8 @@ def leaf_links(trees: Trees, block: int, cosine: float, x: np.ndarray, size: np.
             a, b = a[a != b], b[a != b]
             close = (np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine) & (size[a] == size[b])
             a, b = a[close], b[close]
+            new = np.setdiff1d(np.union1d(a, b), np.flatnonzero(turned))
+            z[new], turned[new] = trees.rotate(x[new]), True
             here = ((z[a] - z[b]) ** 2).sum(axis=2).argmin(axis=1) == block
             a, b = a[here], b[here]
             np.add.at(links, a, weight[b])
