@@ -65,3 +65,9 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     assert [found[i].component_id for i in range(len(x))] == group.tolist()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
     assert embedding_dedup.embedding_duplicates(rows.limit(0)).count() == 0
+
+
+def test_vectors_far_apart_have_no_links(spark):
+    rows = spark.createDataFrame([(i, np.eye(8)[i].tolist()) for i in range(8)], "vec_id long, embedding array<float>")
+    assert {(r.vec_id, r.n_links, r.kept) for r in embedding_dedup.embedding_duplicates(rows).collect()} == {
+        (i, 0, True) for i in range(8)}

@@ -47,7 +47,7 @@ class Trees:
         out = np.zeros((len(x), self.rotation.shape[1]))
         for j in range(x.shape[1]):
             out += unit[:, j:j + 1] * self.rotation[j]
-        return out.reshape(len(x), BLOCKS, -1)
+        return out.reshape(len(x), BLOCKS, out.shape[1] // BLOCKS)
 
     def leaves(self, z: np.ndarray, block: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each leaf of a block's tree: the rows within reach of it, and which of them are at home."""
