@@ -300,12 +300,9 @@ def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None
     """Five-fold search of forest settings on mean absolute error; the best is refitted and stored.
 
     Folds hash the operational date, so one flight's ticks share a fold.
-    Candidates are fitted by MLlib's cross-validator in parallel.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.tuning import CrossValidator
-
     from touchdown.functions.time import operational_date
+    from touchdown.ml.search import SEARCH_PARTITIONS, cross_validated_errors
     from touchdown.operators.sampling import day_fold
 
     ctx = _ctx(spark, data_dir, cfg)
@@ -317,25 +314,20 @@ def forest_grid_search(spark: SparkSession, data_dir: str, cfg: RunConfig | None
     rows = rows.withColumn("__fold", day_fold(operational_date(truth_at, ctx.airport.tz_name,
                                                                ctx.cfg.day_start_hour), folds, ctx.cfg.seed,
                                                                ctx.cfg.test_size))
-    data, _ = MO.sized_for_fit(feats.transform(rows).select("features", "__residual", "__fold"))
-    est = MO.forest(grid[0], ctx.cfg.seed)
-    maps = []
-    for g in grid:
-        e = MO.forest(g, ctx.cfg.seed)
-        maps.append({est.numTrees: e.getNumTrees(), est.maxDepth: e.getMaxDepth(),
-                     est.featureSubsetStrategy: e.getFeatureSubsetStrategy(),
-                     est.minInstancesPerNode: e.getMinInstancesPerNode()})
-    ev = RegressionEvaluator(metricName="mae", labelCol="__residual", predictionCol="__residual_hat")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=ev, numFolds=folds,
-                        foldCol="__fold", parallelism=parallelism, seed=ctx.cfg.seed)
+    data, n = MO.ordered_for_fit(feats.transform(rows).select("features", "__residual", "__fold", *KEYS), KEYS,
+                                 SEARCH_PARTITIONS)
     t0 = time.time()
-    cvm = cv.fit(data)
-    best_i = min(range(len(grid)), key=lambda i: (cvm.avgMetrics[i], i))
-    best = MO.ResidualModel("RandomForestRegressor", cvm.bestModel, feats, params=grid[best_i],
+    try:
+        errors = cross_validated_errors(data, grid, ctx.cfg.seed, parallelism)
+        best_i = min(range(len(grid)), key=lambda i: (errors[i], i))
+        model = MO.forest(grid[best_i], ctx.cfg.seed).fit(data)
+    finally:
+        data.unpersist()
+    best = MO.ResidualModel("RandomForestRegressor", model, feats, params=grid[best_i], training_rows=n,
                             training_seconds=time.time() - t0)
     best.save(f"{ctx.out_dir}/models/RandomForestRegressor_search")
     table = [(int(g["n_estimators"]), str(g["max_features"]), int(g["min_samples_leaf"]),
-              int(g["min_samples_split"]), int(g["max_depth"]), float(m)) for g, m in zip(grid, cvm.avgMetrics)]
+              int(g["min_samples_split"]), int(g["max_depth"]), float(m)) for g, m in zip(grid, errors)]
     order = sorted(range(len(table)), key=lambda i: (table[i][5], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     out = spark.createDataFrame([(*t, rank[i]) for i, t in enumerate(table)],

@@ -169,7 +169,7 @@ def fit_residual(name: str, estimator, train: DataFrame, features: FittedFeature
 FIT_PARTITIONS = 32
 
 
-def ordered_for_fit(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+def ordered_for_fit(rows: DataFrame, keys: Sequence[str], partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, int]:
     """Cache the fitting rows, placed and ordered by ``keys``, and count them.
 
     Tree learners draw their samples by partition and position, so the same
@@ -177,8 +177,9 @@ def ordered_for_fit(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, in
     """
     from pyspark import StorageLevel
 
-    placed = rows.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys) if keys else rows.repartition(FIT_PARTITIONS)
-    data = placed.select("features", "__residual").persist(StorageLevel.MEMORY_AND_DISK)
+    placed = rows.repartition(partitions, *keys)
+    placed = placed.sortWithinPartitions(*keys) if keys else placed
+    data = placed.drop(*keys).persist(StorageLevel.MEMORY_AND_DISK)
     return data, data.count()
 
 
