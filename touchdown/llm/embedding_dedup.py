@@ -4,9 +4,10 @@ Unit vectors of cosine c differ by a squared distance of 2 - 2c.  Rotated at
 random and split into blocks, two such vectors must be at least as close in
 some block as that block's share of the squared distance.  Each block is
 therefore range-joined under its share alone, in a tree of boxes: a vector is
-at home in one leaf and a guest in every other leaf within reach, so each pair
-meets where one of them is at home.  Pairs that pass are confirmed by their
-exact cosine, and counted only in the block where they are closest.
+at home in one leaf and within reach of others.  Of two leaves, one receives
+the other's vectors as guests, so each pair meets once.  Pairs that pass are
+confirmed by their exact cosine, and counted only in the block where they are
+closest.
 """
 
 from __future__ import annotations
@@ -49,14 +50,30 @@ class Trees:
             out += unit[:, j:j + 1] * self.rotation[j]
         return out.reshape(len(x), BLOCKS, out.shape[1] // BLOCKS)
 
-    def leaves(self, z: np.ndarray, block: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each leaf of a block's tree: the rows within reach of it, and which of them are at home."""
-        reach = math.sqrt(self.budget) + SLACK
-
-        def down(node: int, rows: np.ndarray, away: np.ndarray, level: int):
-            if level == self.depth or not len(rows):
-                if len(rows):
-                    yield node, rows, (away == 0).all(axis=1)
+    def homes(self, z: np.ndarray, block: int) -> np.ndarray:
+        """Each row's own leaf in a block's tree."""
+        node = np.ones(len(z), np.int64)
+        axis, cut = (np.array([s[k] for s in self.splits[block]]) for k in (0, 1))
+        for _ in range(self.depth):
+            node = 2 * node + (z[np.arange(len(z)), axis[node - 1]] >= cut[node - 1])
+        return node
+
+    def visits(self, z: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leaves of a block's tree, the rows that go there, and whether they are at home.
+
+        Guests go from the higher leaf to the lower where the sum of both
+        numbers is even, and the other way where it is odd, so that all leaves
+        get their share.
+        """
+        reach, own, found = math.sqrt(self.budget) + SLACK, self.homes(z, block), []
+
+        def down(node: int, rows: np.ndarray, away: np.ndarray, level: int) -> None:
+            if not len(rows):
+                return
+            if level == self.depth:
+                from_leaf = own[rows]
+                goes = (from_leaf == node) | (((from_leaf + node) % 2 == 0) == (node < from_leaf))
+                found.append((np.full(goes.sum(), node), rows[goes], from_leaf[goes] == node))
                 return
             axis, cut = self.splits[block][node - 1]
             beyond = z[rows, axis] - cut
@@ -65,9 +82,10 @@ class Trees:
                 new = away.copy()
                 new[:, axis] = np.maximum(new[:, axis], over)
                 near = (new ** 2).sum(axis=1) <= reach ** 2
-                yield from down(side, rows[near], new[near], level + 1)
+                down(side, rows[near], new[near], level + 1)
 
-        yield from down(1, np.arange(len(z)), np.zeros((len(z), z.shape[1])), 0)
+        down(1, np.arange(len(z)), np.zeros((len(z), z.shape[1])), 0)
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def plant_trees(sample: np.ndarray, rows: int, cosine: float, seed: int = 3) -> Trees:
@@ -101,8 +119,12 @@ def merge_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
 
 
 def leaf_links(trees: Trees, block: int, cosine: float, x: np.ndarray, size: np.ndarray, weight: np.ndarray,
-               home: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links of the rows at home with the members, as far as they belong to this block, and the groups they form."""
+               home: np.ndarray, member: np.ndarray, guest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the rows at home with the members, as far as they belong to this block, and the groups they form.
+
+    A link with a guest is found here alone and counts for both; two rows at
+    home find each other from either side.
+    """
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     width = trees.rotation.shape[1] // BLOCKS
     turn = trees.rotation[:, block * width:(block + 1) * width]
@@ -110,12 +132,12 @@ def leaf_links(trees: Trees, block: int, cosine: float, x: np.ndarray, size: np.
     z, turned = np.zeros((len(x), BLOCKS, width)), np.zeros(len(x), bool)
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     homes, members = np.flatnonzero(home), np.flatnonzero(member)
-    square = (own ** 2).sum(axis=1)
-    for at in range(0, len(homes), 256):
-        tile = homes[at:at + 256]
-        apart = square[tile][:, None] + square[members] - 2 * (own[tile] @ own[members].T)
-        i, j = np.nonzero(apart <= trees.budget + 1e-5)
-        i, j = tile[i], members[j]
+    # With half the squared length as a further coordinate, products are minus half the squared distances.
+    half, one = -(own ** 2).sum(axis=1, keepdims=True) / 2, np.ones((len(x), 1), np.float32)
+    left, right = np.hstack([own, half, one])[homes], np.ascontiguousarray(np.hstack([own, one, half])[members].T)
+    for at in range(0, len(homes), 128):
+        near = np.flatnonzero(left[at:at + 128] @ right >= -(trees.budget + 1e-5) / 2)
+        i, j = homes[at + near // len(members)], members[near % len(members)]
         for part in range(0, len(i), 100_000):
             a, b = i[part:part + 100_000], j[part:part + 100_000]
             a, b = a[a != b], b[a != b]
@@ -126,6 +148,7 @@ def leaf_links(trees: Trees, block: int, cosine: float, x: np.ndarray, size: np.
             here = ((z[a] - z[b]) ** 2).sum(axis=2).argmin(axis=1) == block
             a, b = a[here], b[here]
             np.add.at(links, a, weight[b])
+            np.add.at(links, b[guest[b]], weight[a[guest[b]]])
             merge_groups(root, a, b)
     return links, root
 
@@ -167,18 +190,17 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, key: str = "v
         for batch in batches:
             x = padded(batch["vector"], wide)
             z = shared.value.rotate(x)
-            data = np.array([r.tobytes() for r in x], dtype=object)
+            data, size = np.array([r.tobytes() for r in x], dtype=object), batch["vector"].str.len().values
             for block in range(BLOCKS):
-                for leaf, near, home in shared.value.leaves(z[:, block], block):
-                    yield pd.DataFrame({"block": block, "leaf": leaf, "home": home, "id": batch["id"].values[near],
-                                        "weight": batch["weight"].values[near],
-                                        "size": batch["vector"].str.len().values[near], "data": data[near]})
+                leaf, row, home = shared.value.visits(z[:, block], block)
+                yield pd.DataFrame({"block": block, "leaf": leaf, "home": home, "id": batch["id"].values[row],
+                                    "weight": batch["weight"].values[row], "size": size[row], "data": data[row]})
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         x = np.frombuffer(b"".join(group["data"]), np.float32 if single else np.float64).reshape(len(group), -1)
         links, root = leaf_links(shared.value, int(group["block"].iloc[0]), cosine, x.astype(float),
                                  group["size"].values, group["weight"].values, group["home"].values,
-                                 group["member"].values)
+                                 group["member"].values, group["guest"].values)
         ids = group["id"].values
         found = pd.DataFrame({"id": ids, "links": links, "other": ids[root]})
         return found[(links > 0) | (found["id"] != found["other"])]
@@ -226,4 +248,4 @@ def _dealt(placed: DataFrame) -> DataFrame:
     at = at.withColumn("cell", F.explode(cells))
     return at.select("block", "leaf", "cell.i", "cell.j", "id", "weight", "size", "data",
                      (F.col("home") & (F.col("cell.i") == F.col("row"))).alias("home"),
-                     (F.col("cell.j") == F.col("column")).alias("member"))
+                     (F.col("cell.j") == F.col("column")).alias("member"), (~F.col("home")).alias("guest"))
