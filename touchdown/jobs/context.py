@@ -100,6 +100,11 @@ class Context:
     def routes_x(self) -> DataFrame:
         return X.route_updates(self.t.flight_messages, self.cfg)
 
+    @cached_property
+    def runway_inputs_x(self) -> DataFrame:
+        """Runway-model inputs of this run's flights only, so that no other flight's rows are sorted."""
+        return self.t.runway_model_inputs.join(self.flights.select("gufi"), "gufi", "left_semi")
+
     # -- engineered stages ----------------------------------------------
     @cached_property
     def flight_stages(self) -> FL.FlightTableStages:
@@ -134,7 +139,8 @@ class Context:
 
     @cached_property
     def tick_keys(self) -> DataFrame:
-        return FL.keys_of(self.ticks)
+        """Flight and time of every tick; needs no estimates."""
+        return FL.keys_of(FL.tracked_ticks(self.flights, self.cfg))
 
     @cached_property
     def tbfm_at_tick(self) -> DataFrame:

@@ -32,8 +32,12 @@ def build_aircraft_class_map(spark: SparkSession, data_dir: str, cfg: RunConfig
 
 
 def build_flight_table(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """One clean row per flight; stored for the snapshot and training jobs."""
+    """One clean row per flight; stored for the snapshot and training jobs.
+
+    What each filter removed is stored beside it, as ``flight_table_attrition``.
+    """
     ctx = _ctx(spark, data_dir, cfg)
+    ctx.store("flight_table_attrition", FL.flight_attrition(ctx.flight_stages))
     return ctx.store("flight_table", ctx.flights)
 
 
@@ -201,7 +205,7 @@ def lookahead_asof_join(spark: SparkSession, data_dir: str, cfg: RunConfig | Non
     """Runway-model inputs joined onto ticks by nearest larger lookahead within the tolerance."""
     ctx = _ctx(spark, data_dir, cfg)
     ticks = ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS)
-    out = FL.lookahead_join(ticks, ctx.t.runway_model_inputs, ctx.cfg)
+    out = FL.lookahead_join(ticks, ctx.runway_inputs_x, ctx.cfg)
     return out.drop(FL.BEST_SECONDS)
 
 

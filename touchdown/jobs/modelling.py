@@ -178,15 +178,20 @@ def sample_examples(spark: SparkSession, data_dir: str, cfg: RunConfig | None =
 
 
 def drop_missing_core(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Tick rows with every core input present; the removal is reported in the attrition log."""
+    """Tick rows with every core input present; how many went is stored as ``drop_missing_core_report``."""
     ctx = _ctx(spark, data_dir, cfg)
-    return drop_missing(ctx.ticks, core_inputs())
+    ticks = ctx.persist(ctx.ticks)
+    ctx.store("drop_missing_core_report", _core_attrition(ticks))
+    return drop_missing(ticks, core_inputs())
+
+
+def _core_attrition(ticks: DataFrame) -> DataFrame:
+    return cumulative_attrition(ticks, [("drop_missing_core", FE.valid_inputs())])
 
 
 def drop_missing_core_report(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Rows before, removed and percent removed (null on empty input) by the core-input filter."""
-    ctx = _ctx(spark, data_dir, cfg)
-    return cumulative_attrition(ctx.ticks, [("drop_missing_core", FE.valid_inputs())])
+    return _core_attrition(_ctx(spark, data_dir, cfg).ticks)
 
 
 def column_profile(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
@@ -198,7 +203,7 @@ def runway_match_coverage(spark: SparkSession, data_dir: str, cfg: RunConfig | N
     """Share of ticks matched by the lookahead join and share with disagreeing metering runway."""
     ctx = _ctx(spark, data_dir, cfg)
     la = FL.lookahead_join(ctx.model_frame.select(*KEYS, FL.BEST_SECONDS, "arrival_runway_tbfm", FL.TRUTH_RUNWAY),
-                           ctx.t.runway_model_inputs, ctx.cfg)
+                           ctx.runway_inputs_x, ctx.cfg)
     agg = la.agg(F.count(F.lit(1)).alias("ticks"),
                  F.count("timestamp_arr_rwy").alias("__m"),
                  F.count_if(differs(F.col("arrival_runway_tbfm"), F.col(FL.TRUTH_RUNWAY))).alias("__d"))
@@ -250,6 +255,7 @@ def _fit_and_score(ctx: Context, name: str, estimator, params: dict, out_col: st
     fit_rows = _fit_rows(prepared)
     model = MO.fit_residual(name, estimator, fit_rows, feats, params=params, require_features=require_features,
                             scaled=name == "XGBRegressor")
+    model.test_rows = prepared.where(F.col("group") == "test").count()
     model.save(f"{ctx.out_dir}/models/{name}")
     scored = model.predict(prepared.where(F.col("group").isin(*groups)), out=out_col)
     if require_features:
@@ -265,7 +271,7 @@ def random_forest_residual(spark: SparkSession, data_dir: str, cfg: RunConfig |
     """Random forest on the residual of the best estimate's lookahead, scored on test ticks.
 
     The fitted model is stored with its parameters, training rows and time,
-    and ten example rows.
+    test rows, and ten example rows.
     """
     ctx = _ctx(spark, data_dir, cfg)
     p = {**MO.FOREST_DEFAULTS, **(params or {})}

@@ -30,13 +30,13 @@ def _ctx(spark, data_dir, cfg=None) -> Context:
 def build_snapshot_table(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Sampled 30 s ticks with metering state, best estimate, track and runway-model inputs."""
     ctx = _ctx(spark, data_dir, cfg)
-    return FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.t.runway_model_inputs, ctx.cfg)
+    return FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, ctx.cfg)
 
 
 def build_training_set(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Labelled training set, stored partitioned by airport and sorted by flight and time."""
     ctx = _ctx(spark, data_dir, cfg)
-    snap = FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.t.runway_model_inputs, ctx.cfg)
+    snap = FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, ctx.cfg)
     ts = FL.training_set(snap).withColumn("airport_icao", F.lit(ctx.cfg.airport))
     path = f"{ctx.out_dir}/training_set"
     write_tick_frame(ts, path)
@@ -66,7 +66,7 @@ def write_batches(spark: SparkSession, data_dir: str, cfg: RunConfig, path: str,
             continue
         ctx = Context(spark, data_dir, bcfg)
         df = ctx.ticks if frame == "ticks" else FL.training_set(
-            FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.t.runway_model_inputs, bcfg))
+            FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, bcfg))
         (df.withColumn("batch_index", F.lit(i)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_index").parquet(path))
         fs.create(marker, True).close()
@@ -166,7 +166,7 @@ def upstream_runway_prediction(spark: SparkSession, data_dir: str, cfg: RunConfi
     path = f"{ctx.out_dir}/models/arrival_runway"
     fit_runway_model(ctx.t.runway_model_inputs, ctx.cfg.seed).write().save(path)
     model = PipelineModel.load(path)
-    la = FL.lookahead_join(ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS), ctx.t.runway_model_inputs, ctx.cfg)
+    la = FL.lookahead_join(ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS), ctx.runway_inputs_x, ctx.cfg)
     return score_upstream_model(la, model).select("gufi", "timestamp", "predicted_arrival_runway")
 
 

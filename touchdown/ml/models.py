@@ -65,7 +65,8 @@ def forest(params: dict | None = None, seed: int = 1234):
     ``min_samples_leaf`` is ``minInstancesPerNode``.  MLlib has no minimum
     node size for splitting, so ``min_samples_split`` raises the leaf
     minimum to ``ceil(min_samples_split / 2)``, the smallest leaf size a
-    split of a node that small could produce evenly.
+    split of a node that small could produce evenly.  Each row's node is
+    remembered between levels, so deep trees need not be sent to the workers.
     """
     from pyspark.ml.regression import RandomForestRegressor
 
@@ -77,7 +78,7 @@ def forest(params: dict | None = None, seed: int = 1234):
         numTrees=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
         featureSubsetStrategy="sqrt" if p["max_features"] == "sqrt" else "all",
         minInstancesPerNode=leaf, seed=seed, featuresCol="features", labelCol="__residual",
-        predictionCol="__residual_hat", maxBins=64, subsamplingRate=1.0, bootstrap=True)
+        predictionCol="__residual_hat", maxBins=64, subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True)
 
 
 def boosted_trees(seed: int = 1234, rounds: int = 300, learning_rate: float = 0.01, depth: int = 5):
@@ -109,6 +110,7 @@ class ResidualModel:
     training_rows: int | None = None
     training_seconds: float | None = None
     scale: float = 1.0
+    test_rows: int | None = None
 
     def predict(self, df: DataFrame, out: str | None = None, guarded: bool = True) -> DataFrame:
         """Add ``pred_<name>``: base plus fitted residual, guarded."""
@@ -124,7 +126,8 @@ class ResidualModel:
         meta = {"name": self.name, "base": self.base, "params": self.params,
                 "features": self.features.names(), "vocab": self.features.vocab,
                 "runways": self.features.runways, "classes": self.features.classes,
-                "scale": self.scale, "training_rows": self.training_rows, "training_seconds": self.training_seconds}
+                "scale": self.scale, "training_rows": self.training_rows, "training_seconds": self.training_seconds,
+                "test_rows": self.test_rows}
         spark = _active()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{path}/meta")

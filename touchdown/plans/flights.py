@@ -158,19 +158,22 @@ def tick_grid(flights: DataFrame, cfg: RunConfig, keep: tuple[str, ...] = ()) ->
     return time_grid(staged, "gufi", "__start", "__stop", cfg.tick_seconds, keep=keep)
 
 
+def tracked_ticks(flights: DataFrame, cfg: RunConfig, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ticks of each clean flight from its first tracking on; a never-tracked flight has none."""
+    ticks = tick_grid(flights, cfg, keep=("time_first_tracked", *keep))
+    return ticks.where(F.col("time_first_tracked") <= F.col("timestamp"))
+
+
 def tick_frame(flights: DataFrame, best_log: DataFrame, cfg: RunConfig, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every tick of each clean flight with the best estimate known then and the label.
 
-    Ticks before first tracking are dropped (a never-tracked flight has
-    none).  The estimate comes from a backward as-of join on the log; the
+    The estimate comes from a backward as-of join on the log; the
     label is the detected landing minus the tick, negative after landing.
     ``extra`` flight columns are carried onto every tick, which saves a
     join back on the flight key later.
     """
-    carried = ("time_first_tracked", "departure_runway_actual_time", "major_carrier", "aircraft_type",
-               TRUTH_RUNWAY, "group", TRUTH_TIME, *extra)
-    ticks = tick_grid(flights, cfg, keep=carried)
-    ticks = ticks.where(F.col("time_first_tracked") <= F.col("timestamp"))
+    ticks = tracked_ticks(flights, cfg, ("departure_runway_actual_time", "major_carrier", "aircraft_type",
+                                         TRUTH_RUNWAY, "group", TRUTH_TIME, *extra))
     joined = asof_join(ticks, best_log, ["gufi"], "timestamp", "timestamp", [BEST],
                        bucket_width=cfg.asof_bucket_seconds)
     out = joined.withColumns({
