@@ -47,6 +47,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert archives.first().path.endswith(".warc.zst") and warc.write_archives(pages.limit(0)).count() == 0
 
 
+def test_a_task_goes_on_in_further_archives(spark, tmp_path):
+    rows = [(i, f"http://h/{i}", f"<p>page {i}</p>" * 20) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = warc.write_archives(pages, folder=str(tmp_path), limit=1000)
+    found = archives.collect()
+    assert len(found) > len({r.path.split("-")[-3] for r in found}) and sum(r.records for r in found) == len(rows)
+    assert sorted(int(r.page) for r in warc.read_archives(archives, str(tmp_path)).collect()) == list(range(300))
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LEAF", 40)
     rng = np.random.default_rng(1)

@@ -9,6 +9,7 @@ Pages that repeat an archived payload are written as revisit records.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -67,7 +68,7 @@ def write_archive(out, records: Iterator[bytes], limit: int = ARCHIVE_BYTES) ->
     for record in records:
         sample.append(record)
         held += len(record)
-        if held >= SAMPLE_BYTES:
+        if held >= min(SAMPLE_BYTES, limit):
             break
     data = build_dictionary(sample)
     written = out.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
@@ -119,11 +120,13 @@ def with_originals(pages: DataFrame, key: str = "page_id", html: str = "html") -
     return found.select("key", "url", "html", F.when(other, F.col("original")).alias("refers_to"))
 
 
-def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", folder: str | None = None) -> DataFrame:
+def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", folder: str | None = None,
+                   limit: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes every page to archives in ``folder`` and returns ``path, records, bytes`` of each archive.
 
     ``folder`` is a location that all workers share, by default a new one below
-    the shared folder.  Each attempt of a task writes files of its own name,
+    the shared folder.  A task starts its next archive when one has passed
+    ``limit`` bytes.  Each attempt of a task writes files of its own name,
     and only those of attempts that ended well are in the returned table.
     """
     spark = text_session(pages.sparkSession)
@@ -142,7 +145,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", f
             name = f"{base}/pages-{task.partitionId():05d}-{part:03d}-{task.taskAttemptId()}.warc.zst"
             store.create_dir(base, recursive=True)
             with store.open_output_stream(name) as out:
-                count, size = write_archive(out, _again(first, waiting))
+                count, size = write_archive(out, itertools.chain([first], waiting), limit)
             part += 1
             yield pd.DataFrame({"path": [name], "records": [count], "bytes": [size]})
 
@@ -151,11 +154,6 @@ def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", f
     return stored(rows.mapInPandas(write, "path string, records long, bytes long"), "archives")
 
 
-def _again(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Every record of the archives: its page, type, the page it refers to, and its payload's size and digest.
 
