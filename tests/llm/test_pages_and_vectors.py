@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import zstandard
 
 from touchdown.llm import embedding_dedup, warc
 from touchdown.llm.main_text import extract_main_text, main_text
@@ -56,6 +57,23 @@ def test_a_task_goes_on_in_further_archives(spark, tmp_path):
     assert sorted(int(r.page) for r in warc.read_archives(archives, str(tmp_path)).collect()) == list(range(300))
 
 
+def test_a_record_is_unpacked_alone(spark, tmp_path):
+    rows = [(i, f"http://h/{i}", f"<p>page {i} of {i * i}</p>" * 20) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    path = warc.write_archives(pages, folder=str(tmp_path)).first().path
+    with open(path, "rb") as file:
+        assert file.read(4) == bytes.fromhex("5d2a4d18")
+        data = file.read(int.from_bytes(file.read(4), "little"))
+        start = file.tell()
+        packed = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data) if data else None)
+        first = packed.decompressobj()
+        first.decompress(rest := file.read())
+        file.seek(start + len(rest) - len(first.unused_data))
+        record = packed.decompressobj().decompress(file.read())
+    page = int(record.partition(b"<urn:page:")[2].partition(b">")[0])
+    assert record.startswith(b"WARC/1.1\r\n") and record.endswith(rows[page][2].encode() + b"\r\n\r\n")
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LEAF", 40)
     rng = np.random.default_rng(1)

@@ -144,7 +144,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", f
         while (first := next(waiting, None)) is not None:
             name = f"{base}/pages-{task.partitionId():05d}-{part:03d}-{task.taskAttemptId()}.warc.zst"
             store.create_dir(base, recursive=True)
-            with store.open_output_stream(name) as out:
+            with store.open_output_stream(name, compression=None) as out:
                 count, size = write_archive(out, itertools.chain([first], waiting), limit)
             part += 1
             yield pd.DataFrame({"path": [name], "records": [count], "bytes": [size]})
@@ -165,7 +165,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for path in batch["path"]:
                 rows, held = [], 0
-                with store.open_input_stream(path) as source:
+                with store.open_input_stream(path, compression=None) as source:
                     for fields, block in read_archive(source):
                         rows.append(_page_row(fields, block))
                         held += len(block)
