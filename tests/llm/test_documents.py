@@ -136,6 +136,17 @@ def test_licences_are_found_by_wording(spark):
     assert found == {1: ["MIT"], 2: [], 3: []}
 
 
+def test_licences_are_found_anywhere_in_a_text():
+    known, rng = licenses.Templates(licenses.TEMPLATES, licenses.SIMILAR), random.Random(8)
+    before, after = made_up(rng, 200), made_up(rng, 200)
+    whole = licenses.TEMPLATES["MIT"][0]
+    assert known.scan(f"{before}.\n\n{whole}\n\n{after}") == [("MIT", 1.0, whole)]
+    notice = "This work is licensed under the GNU General Public License,\nversion 2."
+    assert known.scan(f"{before}. {notice} {after}") == [("GPL-2.0", 1.0, notice)]
+    assert known.scan(f"{before} released under the MIT License {after}") == [("MIT", 1.0, "released under the MIT License")]
+    assert known.scan(f"{before} licensed under CC BY-NC-ND 4.0 {after}") == known.scan(f"{before}\n{after}") == []
+
+
 def test_language_of_switching_text(spark):
     rng = random.Random(5)
     ends = {"xx": ("os", "ado", "ción"), "yy": ("ung", "keit", "sch")}
