@@ -25,6 +25,14 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p></p>", "plain &amp; simple")] == ["", "", "", "plain & simple"]
 
 
+def test_text_in_neighbouring_articles():
+    first, second = ["One long line of the first part."] * 90, ["A line of the second part."] * 12
+    parts = ["".join(f"<p>{x}</p>" for x in lines) for lines in (first, second)]
+    articles = "".join(f"<article>{x}</article>" for x in parts) + "<div><a href=/a>More</a> <a href=/b>Links</a></div>"
+    for page in (f"<body>{articles}</body>", f"<body><main>{articles}</main></body>"):
+        assert main_text(page) == "\n".join(first + second)
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (2, None, None, "y")],
                                   "page_id long, url string, html string, text2 string")

@@ -158,17 +158,21 @@ def _measure(root: Node) -> list[Node]:
 
 
 def _article(root: Node) -> list[Node]:
-    """The elements that hold the main text, in page order, none within another."""
+    """The elements that hold the main text, in page order, none within another.
+
+    An ``article`` around the core belongs to the text as a whole, and so do
+    its neighbours that are dense enough, within ``main`` if the page has one
+    there.  A ``main`` whose core lies in no ``article`` is the text as it is.
+    """
     order = _measure(root)
     core = max((n for n in order if n.tag not in INLINE and n.tag not in PARAGRAPHS), key=lambda n: n.total)
     way = [core]
     while way[-1].parent is not None:
         way.append(way[-1].parent)
-    for node in way:
-        if node.tag in ("article", "main"):
-            return [node]
     threshold = min(n.density for n in way)
-    chosen, stack = [], [root]
+    core = next((n for n in way if n.tag in ("article", "main")), core)
+    top = next((n for n in way if n.tag == "main"), root)
+    chosen, stack = [], [top]
     while stack:
         node = stack.pop()
         if node is core or node not in way and node.density >= threshold and node.chars:
