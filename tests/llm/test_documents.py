@@ -82,6 +82,15 @@ def test_failures_count_only_at_hosts_that_fail_often(spark):
     assert not any(verdict[i] for i in range(60)) and all(k for i, k in verdict.items() if i >= 60)
 
 
+def test_gross_failures_count_at_every_host(spark):
+    rng = random.Random(9)
+    gross = [" ".join(f"{w} ###" for w in made_up(rng, 80).split()), made_up(rng, 100) + "\nba" * 40,
+             " ".join("".join(made_up(rng, 6).split()) for _ in range(60))]
+    rows = [(i, text, "fine", "") for i, text in enumerate(gross + [made_up(rng, 80) for _ in range(600)])]
+    verdict = {r.doc.doc_id: r.kept for r in host_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, kept in verdict.items() if not kept] == [0, 1, 2]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(3)
     rows = [(i, made_up(rng, rng.randrange(1, 60)), rng.choice(["a", "b", "b", "b", None]), "k") for i in range(3000)]

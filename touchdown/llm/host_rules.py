@@ -26,8 +26,14 @@ HOST_RULES = {
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
 }
-#: Below this shrunk failure rate a host's failing documents are taken for exceptions and stay.
+#: Below this shrunk failure rate a host's failing documents are taken for exceptions and judged by EASED_RULES.
 TOLERATED_RATE = 0.02
+#: The same rules with wider limits; ``ease`` grows from 0 at the tolerated rate to 1 where nothing fails.
+EASED_RULES = {
+    "symbols": "n_symbols > (0.1D + 0.9D * {ease}) * n_words",
+    "repeated_lines": "n_dup_lines > (0.3D + 0.3D * {ease}) * n_lines",
+    "word_length": "word_chars < (2 - 0.5D * {ease}) * n_words OR word_chars > (20 + 20 * {ease}) * n_words",
+}
 #: From this shrunk failure rate on, everything from the host goes.
 BLOCKED_RATE = 0.9
 #: The prior never weighs more than this many documents.
@@ -100,7 +106,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
     extra columns never clash.  ``base_failed``: fewer than 50 words, or over
     half of them in repeated 3-word windows.  ``kept`` is false for these, for
     documents that fail a host rule at a host with a noticeable shrunk failure
-    rate, and for everything from a host where nearly all documents fail.
+    rate, for those that fail it by far at any host, and for everything from a
+    host where nearly all documents fail.
     Documents without a host form one host of their own.  Repeated rows are
     judged alike; an empty table gives an empty result.
     """
@@ -122,5 +129,6 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
     judged = failed.join(rates, F.col("host").eqNullSafe(F.col("judged")), "left").drop("judged")
     rejected = F.col("rate_any") >= BLOCKED_RATE
     for r in HOST_RULES:
-        rejected = rejected | (F.col(f"fails_{r}") & (F.col(f"rate_{r}") >= TOLERATED_RATE))
+        by_far = F.expr(EASED_RULES[r].format(ease=f"greatest(0D, 1 - rate_{r} / {TOLERATED_RATE}D)"))
+        rejected = rejected | (F.col(f"fails_{r}") & ((F.col(f"rate_{r}") >= TOLERATED_RATE) | by_far))
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected)
