@@ -169,6 +169,17 @@ def test_language_of_switching_text(spark):
     assert [found[i][0] for i in (1, 2, 3, 4)] == ["xx", "yy", "und", "und"] and 0.6 < found[1][1] < 0.8
 
 
+def test_all_of_a_long_run_of_letters_has_a_say():
+    rng = random.Random(10)
+    ends = {"xx": "ado", "yy": "keit"}
+    def words(lang, n):
+        return [rng.choice(WORDS) + ends[lang] for _ in range(n)]
+    langs = ["xx", "yy"] * 40
+    model = language_id.fit_language_model([" ".join(words(x, 60)) for x in langs], langs)
+    mass = model.label_mass(["".join(words("xx", 6) + words("yy", 60))])[0]
+    assert model.labels[mass.argmax()] == "yy"
+
+
 def test_quality_on_held_out_texts():
     rng = random.Random(6)
     made = [(made_up(rng, 60), 1) if rng.random() < 0.6 else (made_up(rng, 60).upper().replace(" ", "!! "), 0) for _ in range(400)]

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from touchdown.llm.storage import text_session
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A word; longer runs of letters, as in scripts without spaces, are several words.
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 #: Words are labelled in runs of at most this many, each a chain of its own.
 CHAIN = 64
 #: About so many labelled documents of each language are drawn to learn from.
@@ -32,7 +33,7 @@ REMEMBERED = 300_000
 
 def word_features(word: str) -> list[str]:
     """Lexicon entry, prefixes and suffixes of one to three characters, and bigrams and trigrams."""
-    w = f"^{word[:40]}$"
+    w = f"^{word}$"
     out = ["=" + word, *("<" + w[1:1 + k] for k in (1, 2, 3)), *(">" + w[-1 - k:-1] for k in (1, 2, 3))]
     out += [w[i:i + 2] for i in range(len(w) - 1)]
     return out + [w[i:i + 3] for i in range(len(w) - 2)]
