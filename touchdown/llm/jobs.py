@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.llm import (embedding_dedup, host_rules, language_id, licenses, main_text, minhash_dedup, mixing, packing,
-                           quality_model, warc)
+from touchdown.llm import (decontamination, embedding_dedup, host_rules, language_id, licenses, main_text, minhash_dedup, mixing,
+                           packing, quality_model, target_sampling, warc)
 from touchdown.llm.storage import stored, text_session
 from touchdown.session import run_dir
 
@@ -100,3 +100,19 @@ def documents_by_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items, and of which ones."""
+    marked = decontamination.mark_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+                                                carry=["doc_id"])
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return marked.select("doc.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents that is most like the benchmark's texts, in order of their scores."""
+    found = target_sampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
