@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -119,7 +120,6 @@ def test_packed_pieces_restore_every_document(spark, rows):
     texts = list({r[0]: r for r in texts}.values())
     pieces = packing.pack(spark.createDataFrame(texts, SCHEMA), path).toPandas()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text, *_ in texts:
         own = pieces[pieces.doc_id == i].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
@@ -129,6 +129,85 @@ def test_packed_pieces_restore_every_document(spark, rows):
     assert all(n <= 4096 and n & (n - 1) == 0 for n in ends)
 
 
+def test_token_ids_do_not_depend_on_what_is_remembered(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(6)
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    words = packing.WordTokenizer(path)
+    for _ in range(40):
+        text = made_up(rng, 60).replace("a ", "ä, ").replace("o ", "O'd\t9")
+        assert words.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(words.words) <= 50 and len(words.parts) <= 50
+
+
+def test_packing_of_repeated_rows_null_keys_and_an_empty_table(spark, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    pieces = packing.pack(docs, path).where("start = 0").collect()
+    assert Counter(p.doc_id for p in pieces) == Counter(r[0] for r in rows)
+    assert packing.pack(docs.limit(0), path).count() == 0
+
+
+def test_label_probabilities_match_enumeration():
+    rng = np.random.default_rng(3)
+    scores, length, start, move = rng.normal(size=(3, 4, 3)), np.array([4, 1, 3]), rng.normal(size=3), rng.normal(size=(3, 3))
+    label, moves = language_id.forward_backward(scores, length, start, move)
+    wanted, counted = np.zeros_like(label), np.zeros((3, 3))
+    for c, n in enumerate(length):
+        paths = list(itertools.product(range(3), repeat=int(n)))
+        weight = np.array([np.exp(start[y[0]] + sum(scores[c, t, y[t]] for t in range(n)) + sum(
+            move[a, b] for a, b in zip(y, y[1:]))) for y in paths])
+        for y, w in zip(paths, weight / weight.sum()):
+            for t in range(n):
+                wanted[c, t, y[t]] += w
+            for a, b in zip(y, y[1:]):
+                counted[a, b] += w
+    assert np.allclose(label, wanted) and np.allclose(moves, counted)
+
+
+def test_language_training_sees_every_word():
+    texts = [" ".join(f"{x}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}" for i in range(n)) for x, n in (("u", 70), ("v", 99), ("w", 5))]
+    words, gold = language_id._switching_chains(texts, [0, 1, 2], np.random.default_rng(1))
+    assert Counter(w for w in words if w) == Counter(" ".join(texts).split())
+    assert all("uvw"[y] == w[0] if w else y == -1 for w, y in zip(words, gold.ravel()))
+
+
+def test_languages_of_odd_texts(spark):
+    odd = [(1, None), (2, ""), (3, "² ½ Ⅷ 12_"), (None, "ein Wort"), (4, "the word"), (4, "the word")]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in odd], "doc_id long, text string, lang_pred string, score string")
+    model = language_id.fit_language_model(["the word and the other word"] * 9 + ["ein Wort und das andere Wort"] * 9, ["en"] * 9 + ["de"] * 9)
+    found = language_id.identify_languages(docs, model).collect()
+    assert Counter((r.doc_id, r.lang_pred) for r in found) == Counter(
+        [(1, "und"), (2, "und"), (3, "und"), (None, "de"), (4, "en"), (4, "en")])
+    untaught = language_id.identify_languages(docs, language_id.fit_language_model([], [])).collect()
+    assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)} and len(untaught) == len(odd)
+    assert language_id.identify_languages(docs.limit(0), model).count() == 0
+
+
+def test_quality_scores_match_a_plain_convolution(spark):
+    rng, texts = random.Random(2), ["", "a", "short text", "x" * 256, "y" * 257]
+    texts += [made_up(rng, n) for n in (30, 60, 200)]
+    model = quality_model.fit_quality_model(texts, [i % 2 for i in range(len(texts))], epochs=2)
+    size, width = quality_model.BLOCK, quality_model.WIDTH
+
+    def plain(text):
+        data = (text or "").encode() + b"\0" * width
+        n = max(1, len(data) - width)
+        reply = [[sum(model.filters[j, data[i + j] if i + j < len(data) else 0, f] for j in range(width))
+                  for f in range(quality_model.FILTERS)] for i in range(n)]
+        blocks = [np.max(reply[i:i + size], axis=0) for i in range(0, n, size)]
+        chunks = [np.maximum(a, b) for a, b in zip(blocks, blocks[1:] + blocks[-1:])]
+        hidden = np.mean([np.maximum(np.tanh(c + model.bias) @ model.inner + model.inner_bias, 0) for c in chunks], axis=0)
+        return 1 / (1 + np.exp(-(hidden @ model.outer + model.outer_bias[0])))
+
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate([*texts, None])], "doc_id long, text string, score string, doc string")
+    scored = {r.doc_id: r.score for r in quality_model.score_quality(docs, model).collect()}
+    assert np.allclose([scored[i] for i in range(len(texts) + 1)], [plain(t) for t in [*texts, None]], atol=1e-4)
+    kept = quality_model.select_documents(docs, model, threshold=0.0)
+    assert kept.columns == docs.columns and kept.count() == docs.count()
+    assert quality_model.score_quality(docs.limit(0), model).count() == 0
+
+
 def test_fullest_finds_the_best_sum():
     rng = random.Random(4)
     for _ in range(60):

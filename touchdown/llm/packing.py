@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -29,70 +31,62 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 #: Remainders that wait for a sequence in one task.
 POOL = 192
-#: Distinct words whose ids one Python worker remembers.
-REMEMBERED = 400_000
-#: Letters of western languages, then ASCII marks other than the apostrophe.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Distinct words, and distinct parts of words, whose ids one Python worker remembers at most.
+REMEMBERED = 700_000
+#: Words of western letters, digits and ASCII marks other than the apostrophe, and the parts that they fall in.
+PLAIN = re.compile(r"[0-9A-Za-zÀ-ÖØ-öø-ÿ!-&(-/:-@\[-`{-~]*")
+CLOSING = ".,;:!?)]}-\""
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
 
 
 class WordTokenizer:
     """Token ids of texts, with the ids of words remembered.
 
     For tokenizers that drop white space, a text's ids are those of its words,
-    one after the other.  A word of plain letters and closing marks falls in
-    two parts in the same way, and such parts go straight to the merges.
+    one after the other.  Plain words fall in runs of letters, digits and runs
+    of marks, and these parts go straight to the merges.  Texts that hold an
+    added token, such as an end mark, are left to the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts: dict[str, list[int]] = {}
-        self._forget()
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.ends = np.zeros(1 << 14, np.int64)
-
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            if len(self.parts) > REMEMBERED:
-                self.parts.clear()
-            plain = part if part.isascii() else "".join(x for x, _ in self.as_bytes.pre_tokenize_str(part))
-            found = self.parts[part] = [t.id for t in self.merges.tokenize(plain)] if part else []
+            plain = part if part.isascii() else part.translate(self.as_bytes)
+            found = self.parts[part] = array("I", [t.id for t in self.merges.tokenize(plain)]).tobytes()
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        for w in words:
-            plain = PLAIN.fullmatch(w)
-            if plain:
-                ids = self._part(plain[1].lower()) + self._part(plain[2])
-            else:
-                ids = self.tokenizer.encode(w, add_special_tokens=False).ids
-            at = len(self.places)
-            self.places[w] = at
-            while self.used + len(ids) > len(self.flat):
-                self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-            if at + 2 > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.flat[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.ends[at + 1] = self.used
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(CLOSING)
+        if letters.isascii() and letters.isalpha():
+            known = self._part(letters.lower())
+            return known if letters == word else known + self._part(word[len(letters):])
+        if PLAIN.fullmatch(word):
+            return b"".join(map(self._part, PARTS.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
+        if any(t in text for t in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.places)
-        if new:
-            if len(self.places) + len(new) > REMEMBERED:
-                self._forget()
-                new = set(words)
-            self._learn(new)
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        start, size = self.ends[at], self.ends[at + 1] - self.ends[at]
-        return self.flat[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        for w in set(words).difference(self.words):
+            self.words[w] = self._word(w)
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
+        self.words, self.parts = _newer_half(self.words), _newer_half(self.parts)
+        return ids
+
+
+def _newer_half(known: dict) -> dict:
+    """``known``, without the half that was learned first once it holds too much."""
+    return known if len(known) <= REMEMBERED else dict(islice(known.items(), len(known) // 2, None))
 
 
 @lru_cache(maxsize=2)
