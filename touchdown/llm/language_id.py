@@ -9,23 +9,24 @@ that switches language is judged by its larger part.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.llm.storage import text_session
 
 #: A word; longer runs of letters, as in scripts without spaces, are several words.
-LETTERS = re.compile(r"[^\W\d_]{1,40}")
+LETTERS = regex.compile(r"\p{L}{1,40}")
 #: Words are labelled in runs of at most this many, each a chain of its own.
 CHAIN = 64
 #: About so many labelled documents of each language are drawn to learn from.
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 #: Words whose scores one Python worker remembers.
 REMEMBERED = 300_000
@@ -102,7 +103,7 @@ class LanguageModel:
             words += [places.setdefault(w, len(places)) for w in found]
             counts.append(len(found))
         mass = np.zeros((len(texts), len(self.labels)))
-        if not words:
+        if not words or not self.labels:
             return mass
         table = np.array([self.word_scores(w) for w in places])
         words, counts = np.array(words), np.array(counts)
@@ -121,22 +122,20 @@ class LanguageModel:
 
 
 def _switching_chains(texts: list[str], labels: list[int], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
-    """Training chains: half from one text, half switching between texts after a random number of words."""
-    runs = [(w[i:i + CHAIN // 2], y) for text, y in zip(texts, labels) for w in [LETTERS.findall(text.lower())]
-            for i in range(0, len(w) - CHAIN // 2 + 1, max(CHAIN // 2, len(w) // 12))]
-    runs += [(w, y) for text, y in zip(texts, labels) for w in [LETTERS.findall(text.lower())]
-             if 0 < len(w) < CHAIN // 2]
-    words, gold = [], []
-    for i in rng.permutation(len(runs)):
-        w, y = runs[i]
-        if rng.random() < 0.5:
-            other, z = runs[rng.integers(len(runs))]
-            cut = int(rng.integers(1, CHAIN // 2))
-            w, labelled = w[:cut] + other[cut:], [y] * len(w[:cut]) + [z] * len(other[cut:])
-        else:
-            labelled = [y] * len(w)
-        words += (w + [""] * CHAIN)[:CHAIN // 2]
-        gold += (labelled + [-1] * CHAIN)[:CHAIN // 2]
+    """Training chains over all words: half stay in one text, half swap their ends with another chain."""
+    size = CHAIN // 2
+    runs = [(w[i:i + size], y) for text, y in zip(texts, labels) for w in [LETTERS.findall(text.lower())]
+            for i in range(0, len(w), size)]
+    order, words, gold = rng.permutation(len(runs)), [], []
+    for i, j in zip_longest(order[::2], order[1::2]):
+        pair = [(runs[k][0], [runs[k][1]] * len(runs[k][0])) for k in (i, j) if k is not None]
+        if len(pair) == 2 and rng.random() < 0.5:
+            cut = int(rng.integers(1, size))
+            (v, y), (w, z) = pair
+            pair = [(v[:cut] + w[cut:], y[:cut] + z[cut:]), (w[:cut] + v[cut:], z[:cut] + y[cut:])]
+        for chain, labelled in pair:
+            words += (chain + [""] * size)[:size]
+            gold += (labelled + [-1] * size)[:size]
     return words, np.array(gold).reshape(-1, CHAIN // 2)
 
 
@@ -195,8 +194,10 @@ def sample_labelled(docs: DataFrame, key: str, text: str, lang: str, per_languag
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``lang_pred`` and ``score``, the share of the text's label probability that falls on the language.
 
-    Null texts and texts without a letter are ``und`` with score 0.  Ties go to
-    the label that sorts first; every row gets an answer, repeated rows too.
+    Null texts and texts without a letter are ``und`` with score 0, and so is
+    every text where the model learned no language.  Ties go to the label that
+    sorts first; every row gets an answer, repeated rows too, and an empty table
+    gives an empty result.
     """
     spark = text_session(docs.sparkSession)
     shared = spark.sparkContext.broadcast(model)

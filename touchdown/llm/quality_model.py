@@ -23,9 +23,9 @@ HIDDEN = 16
 #: A chunk is two neighbouring blocks, so chunks overlap by half.
 BLOCK = 256
 #: About so many labelled documents are drawn to learn from.
-SAMPLE = 4000
-#: Blocks of one document that a training step looks at.
-BLOCKS_PER_STEP = 24
+SAMPLE = 3000
+#: Blocks whose filter responses are held at once in training.
+BLOCKS_AT_ONCE = 1024
 THRESHOLD = 0.3
 
 
@@ -82,7 +82,7 @@ class QualityModel:
 
 
 def fit_quality_model(texts: list[str], labels: list[int], epochs: int = 8, seed: int = 5) -> QualityModel:
-    """Weights by stochastic gradient steps (Adam) on the log loss.
+    """Weights by stochastic gradient steps (Adam) on the log loss; each epoch sees every byte of every text.
 
     With fewer than two kinds of label the model answers the labels' mean.
     """
@@ -99,19 +99,20 @@ def fit_quality_model(texts: list[str], labels: list[int], epochs: int = 8, seed
     m, v, step = [np.zeros_like(x) for x in p], [np.zeros_like(x) for x in p], 0
     for epoch in range(epochs):
         for batch in np.array_split(rng.permutation(len(data)), max(1, len(data) // 48)):
-            starts = []
-            for i in batch:
-                first = rng.integers(0, max(1, blocks[i] - BLOCKS_PER_STEP + 1))
-                starts.append(np.arange(first, min(blocks[i], first + BLOCKS_PER_STEP)) * BLOCK)
+            starts = [np.arange(blocks[i]) * BLOCK for i in batch]
             owner = np.repeat(np.arange(len(batch)), [len(s) for s in starts])
             seen = np.concatenate([data[i][s[:, None] + np.arange(BLOCK + WIDTH)] for i, s in zip(batch, starts)])
-            reply = p[0][0].astype(np.float32)[seen[:, :BLOCK]]
-            for j in range(1, WIDTH):
-                reply += p[0][j].astype(np.float32)[seen[:, j:j + BLOCK]]
             left = np.concatenate([max(1, len(data[i]) - 2 * BLOCK - WIDTH) - s for i, s in zip(batch, starts)])
-            reply[np.arange(BLOCK) >= left[:, None]] = -1e9
-            place = reply.argmax(axis=1)
-            pooled = np.take_along_axis(reply, place[:, None], 1)[:, 0]
+            pooled, place = np.empty((len(seen), FILTERS)), np.empty((len(seen), FILTERS), int)
+            taps = p[0].astype(np.float32)
+            for at in range(0, len(seen), BLOCKS_AT_ONCE):
+                some = slice(at, at + BLOCKS_AT_ONCE)
+                reply = taps[0][seen[some, :BLOCK]]
+                for j in range(1, WIDTH):
+                    reply += taps[j][seen[some, j:j + BLOCK]]
+                reply[np.arange(BLOCK) >= left[some, None]] = -1e9
+                place[some] = reply.argmax(axis=1)
+                pooled[some] = reply.max(axis=1)
             after = np.append(owner[1:] == owner[:-1], False)
             source = np.arange(len(owner))[:, None] + (after[:, None] & (np.roll(pooled, -1, 0) > pooled))
             z = np.tanh(np.take_along_axis(pooled, source, 0) + p[1])
@@ -156,7 +157,8 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
                   carry: list[str] | None = None) -> DataFrame:
     """Adds ``score`` to the columns ``carry`` (by default the key alone).
 
-    A null text counts as empty, and an empty one gets a score too.
+    A null text counts as empty, and an empty one gets a score too.  Repeated
+    rows score alike, and an empty table gives an empty result.
     """
     spark = text_session(docs.sparkSession)
     shared = spark.sparkContext.broadcast(model)
