@@ -5,13 +5,17 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchdown.ml import runway as RW
+from touchdown.ml.models import ResidualModel
 from touchdown.plans import extract as X
 from touchdown.plans import flights as FL
 from touchdown.plans.config import Airport, RunConfig, airport_settings
 from touchdown.session import configure, run_dir
 from touchdown.sources.extracts import read_extract, write_extract
 from touchdown.sources.tables import Tables
+from touchdown.sources.versions import VersionedStore
 
 
 class Context:
@@ -40,6 +44,23 @@ class Context:
             self._out = run_dir(self.spark, "run")
         return self._out
 
+    @cached_property
+    def models(self) -> VersionedStore:
+        """Fitted models by airport and name; jobs with the same run id share them."""
+        return VersionedStore(self.spark, run_dir(self.spark, "models", self.cfg.run_id))
+
+    def store_model(self, model: ResidualModel) -> None:
+        """Make ``model`` the airport's current model of its name."""
+        part = f"{self.cfg.airport}-{model.name}"
+        folder = self.models.new_version(part)
+        model.save(folder)
+        self.models.commit(part, folder)
+
+    def load_model(self, name: str) -> ResidualModel | None:
+        """The airport's current model of that name, or None."""
+        folder = self.models.current(f"{self.cfg.airport}-{name}")
+        return ResidualModel.load(self.spark, folder) if folder else None
+
     def store(self, name: str, df: DataFrame, version: str | None = None) -> DataFrame:
         """Write ``df`` as the named extract for this airport and range and read it back."""
         path = write_extract(df, self.out_dir, name, self.cfg.airport, self.cfg.start, self.cfg.end, version)
@@ -137,6 +158,37 @@ class Context:
 
         return FL.class_map(read_with_row_order(self.spark, self.data_dir, "aircraft_classes"))
 
+    @cached_property
+    def runway_rows(self) -> DataFrame:
+        """Runway-model inputs of the clean flights whose runway is known, with the flight's group."""
+        labelled = self.t.runway_model_inputs.where(F.col(RW.ACTUAL).isNotNull())
+        return labelled.join(self.flights.select("gufi", "group"), "gufi")
+
+    @cached_property
+    def runway_model(self):
+        """The airport's stored runway model; without one, it is fitted on the training days and stored first."""
+        if self.models.current(f"{self.cfg.airport}-arrival_runway") is None:
+            model = RW.fit_runway_model(self.runway_rows.where(F.col("group") == "train"), self.cfg.seed)
+            if model is None:
+                return None
+            RW.store_runway_model(self.models, self.cfg.airport, model)
+        return RW.load_runway_model(self.models, self.cfg.airport)
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """The snapshot table, with the runway model's prediction at each tick."""
+        ticks = FL.snapshot_table(self.flights, self.best_log, self.tbfm_x, self.track_x, self.runway_inputs_x, self.cfg)
+        return self.with_predicted_runway(ticks)
+
+    def with_predicted_runway(self, ticks: DataFrame) -> DataFrame:
+        """Ticks joined with runway-model inputs (``_arr_rwy``), and what the model makes of these; null without inputs."""
+        own = F.struct(*[F.col(c) for c in ticks.columns if c != RW.PREDICTED]).alias("tick")
+        inputs = [F.col(f"{c}_arr_rwy").alias(c) for c in (*RW.CATEGORIES, "seconds_since_time_first_tracked")]
+        rows = ticks.select(own, F.col("lookahead_arr_rwy").alias("lookahead"), *inputs)
+        found = RW.predict_runway(rows, self.runway_model, self.airport.known_runways)
+        told = F.when(F.col("tick.timestamp_arr_rwy").isNotNull(), F.col(RW.PREDICTED))
+        return found.select("tick.*", told.alias(RW.PREDICTED))
+
     @cached_property
     def tick_keys(self) -> DataFrame:
         """Flight and time of every tick; needs no estimates."""

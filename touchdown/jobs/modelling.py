@@ -256,7 +256,7 @@ def _fit_and_score(ctx: Context, name: str, estimator, params: dict, out_col: st
     model = MO.fit_residual(name, estimator, fit_rows, feats, params=params, require_features=require_features,
                             scaled=name == "XGBRegressor")
     model.test_rows = prepared.where(F.col("group") == "test").count()
-    model.save(f"{ctx.out_dir}/models/{name}")
+    ctx.store_model(model)
     scored = model.predict(prepared.where(F.col("group").isin(*groups)), out=out_col)
     if require_features:
         has = F.lit(True)
@@ -266,6 +266,12 @@ def _fit_and_score(ctx: Context, name: str, estimator, params: dict, out_col: st
     return model, scored
 
 
+def fit_forest(ctx: Context, params: dict | None = None) -> DataFrame:
+    """Fit the forest, make it the airport's current model, and score the test ticks."""
+    p = {**MO.FOREST_DEFAULTS, **(params or {})}
+    return _fit_and_score(ctx, "RandomForestRegressor", MO.forest(p, ctx.cfg.seed), p, "pred_RandomForestRegressor")[1]
+
+
 def random_forest_residual(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
                            params: dict | None = None) -> DataFrame:
     """Random forest on the residual of the best estimate's lookahead, scored on test ticks.
@@ -274,11 +280,8 @@ def random_forest_residual(spark: SparkSession, data_dir: str, cfg: RunConfig |
     test rows, and ten example rows.
     """
     ctx = _ctx(spark, data_dir, cfg)
-    p = {**MO.FOREST_DEFAULTS, **(params or {})}
-    model, scored = _fit_and_score(ctx, "RandomForestRegressor", MO.forest(p, ctx.cfg.seed), p,
-                                   "pred_RandomForestRegressor")
-    sample_rows(ctx.ticks, 10, ctx.cfg.seed).write.mode("errorifexists").parquet(
-        f"{ctx.out_dir}/models/RandomForestRegressor/examples")
+    scored = fit_forest(ctx, params)
+    sample_rows(ctx.ticks, 10, ctx.cfg.seed).write.mode("errorifexists").parquet(f"{ctx.out_dir}/model_examples")
     return scored.select(*KEYS, "pred_RandomForestRegressor")
 
 

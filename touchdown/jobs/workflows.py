@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import types as T
 
 from touchdown.jobs import modelling as MJ
 from touchdown.jobs.context import Context
-from touchdown.jobs.engineering import write_tick_frame
 from touchdown.ml import models as MO
+from touchdown.ml import runway as RW
 from touchdown.operators import evaluation as EV
 from touchdown.operators.batches import batch_bounds, merge_batches as _merge
 from touchdown.operators.sampling import sample_rows
@@ -21,6 +22,7 @@ from touchdown.plans.config import RunConfig
 from touchdown.session import run_dir
 from touchdown.sources.extracts import read_csv_typed, write_extract
 from touchdown.sources.schemas import RUNWAY_DETECTIONS
+from touchdown.sources.versions import VersionedStore
 
 
 def _ctx(spark, data_dir, cfg=None) -> Context:
@@ -28,19 +30,47 @@ def _ctx(spark, data_dir, cfg=None) -> Context:
 
 
 def build_snapshot_table(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Sampled 30 s ticks with metering state, best estimate, track and runway-model inputs."""
-    ctx = _ctx(spark, data_dir, cfg)
-    return FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, ctx.cfg)
+    """Sampled 30 s ticks with metering state, best estimate, track, runway-model inputs and the predicted runway."""
+    return _ctx(spark, data_dir, cfg).snapshots
+
+
+def _replace_airport(store: VersionedStore, airport: str, ticks: DataFrame) -> None:
+    """Make ``ticks`` all that the store holds for the airport, clustered by flight and sorted by time."""
+    placed = ticks.withColumn("airport_icao", F.lit(airport)).repartition("gufi").sortWithinPartitions("gufi", "timestamp")
+    store.replace(airport, placed.select("airport_icao", *ticks.columns))
 
 
 def build_training_set(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Labelled training set, stored partitioned by airport and sorted by flight and time."""
+    """Labelled training set, stored by airport and sorted by flight and time.
+
+    A rerun under the same run id replaces the airport's former set.
+    """
     ctx = _ctx(spark, data_dir, cfg)
-    snap = FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, ctx.cfg)
-    ts = FL.training_set(snap).withColumn("airport_icao", F.lit(ctx.cfg.airport))
-    path = f"{ctx.out_dir}/training_set"
-    write_tick_frame(ts, path)
-    return spark.read.parquet(path).where(F.col("airport_icao") == ctx.cfg.airport)
+    store = VersionedStore(spark, run_dir(spark, "training_set", ctx.cfg.run_id))
+    _replace_airport(store, ctx.cfg.airport, FL.training_set(ctx.snapshots))
+    return spark.read.parquet(store.current(ctx.cfg.airport))
+
+
+def store_tick_frames(spark: SparkSession, data_dir: str, store: VersionedStore, runs: Sequence[RunConfig]) -> DataFrame:
+    """Run the tick frame for each airport and range in turn, each replacing all that its airport had stored.
+
+    Returns the store's content after the last run.  Repeating that run
+    changes nothing, and a run without rows leaves its airport empty.
+    """
+    for cfg in runs:
+        _replace_airport(store, cfg.airport, _ctx(spark, data_dir, cfg).ticks)
+    return store.read()
+
+
+def replace_stored_training_set(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Two airports' training frames in one store, the first of them run again over later dates.
+
+    What is left is the second airport's frame and the rerun; nothing of the first run remains.
+    """
+    cfg = cfg or RunConfig()
+    runs = [cfg.with_(airport=airport, start=_dt.datetime(2024, *first), end=_dt.datetime(2024, *last))
+            for airport, first, last in (("KQRA", (3, 1), (3, 21)), ("KZMB", (3, 1), (4, 1)), ("KQRA", (3, 11), (4, 1)))]
+    return store_tick_frames(spark, data_dir, VersionedStore(spark, run_dir(spark, "tick_frames", cfg.run_id)), runs)
 
 
 def _batch_configs(cfg: RunConfig, batch_days: int, overlap_days: int):
@@ -65,8 +95,7 @@ def write_batches(spark: SparkSession, data_dir: str, cfg: RunConfig, path: str,
         if fs.exists(marker):
             continue
         ctx = Context(spark, data_dir, bcfg)
-        df = ctx.ticks if frame == "ticks" else FL.training_set(
-            FL.snapshot_table(ctx.flights, ctx.best_log, ctx.tbfm_x, ctx.track_x, ctx.runway_inputs_x, bcfg))
+        df = ctx.ticks if frame == "ticks" else FL.training_set(ctx.snapshots)
         (df.withColumn("batch_index", F.lit(i)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_index").parquet(path))
         fs.create(marker, True).close()
@@ -104,70 +133,21 @@ def csv_extract_roundtrip(spark: SparkSession, data_dir: str, cfg: RunConfig | N
     return read_csv_typed(spark, path, schema, parse_dates=["arrival_runway_actual_time"])
 
 
-#: Columns the runway model reads, without their ``_arr_rwy`` suffix.
-RUNWAY_MODEL_INPUTS = ("arrival_runway_tbfm", "arrival_meter_fix_tbfm", "aircraft_type",
-                       "seconds_since_time_first_tracked")
-
+def runway_model_accuracy(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """How often the runway model, and the metering runway, name the runway that a flight used, by group.
 
-def fit_runway_model(inputs: DataFrame, seed: int = 1234):
-    """A stand-in arrival-runway classifier over the runway-model inputs (MLlib pipeline).
-
-    In production the runway model is trained by its own job and loaded by
-    path; this fits one on the same inputs so the scoring step can run.
-    """
-    from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-
-    cats = ["arrival_runway_tbfm", "arrival_meter_fix_tbfm", "aircraft_type"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cats]
-    asm = VectorAssembler(inputCols=[f"{c}__i" for c in cats] + ["seconds_since_time_first_tracked", "lookahead"],
-                          outputCol="__features")
-    rf = RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred", numTrees=20,
-                                maxDepth=8, seed=seed)
-    rows = _runway_model_rows(inputs.where(F.col("arrival_runway_actual").isNotNull()))
-    label = StringIndexer(inputCol="arrival_runway_actual", outputCol="__label").fit(rows)
-    idx = [i.fit(rows) for i in idx]
-    rf = rf.setMaxBins(max(32, *[len(i.labels) + 1 for i in idx]))
-    fitted = Pipeline(stages=[*idx, asm, rf]).fit(label.transform(rows))
-    back = IndexToString(inputCol="__pred", outputCol="predicted_arrival_runway", labels=label.labels)
-    return PipelineModel(stages=[*fitted.stages, back])
-
-
-def _runway_model_rows(df: DataFrame) -> DataFrame:
-    """Missing categories become ``UNKN``; missing numbers become -1 with the row kept."""
-    return (df.fillna("UNKN", subset=["arrival_runway_tbfm", "arrival_meter_fix_tbfm", "aircraft_type"])
-            .fillna(-1.0, subset=["seconds_since_time_first_tracked", "lookahead"]))
-
-
-def score_upstream_model(ticks: DataFrame, model, suffix: str = "_arr_rwy") -> DataFrame:
-    """Give the runway model its inputs without the suffix and keep its output as the predicted runway.
-
-    Only columns ending in the suffix are renamed and dropped afterwards.
+    The model is fitted on the airport's training days and stored; jobs of the same run load it from there.
     """
-    cols = [c for c in ticks.columns if c.endswith(suffix)]
-    renamed = ticks.select(*[c for c in ticks.columns if c not in cols],
-                           *[F.col(c).alias(c[: -len(suffix)] + "__in") for c in cols])
-    feed = renamed.select("*", *[F.col(f"{c}__in").alias(c) for c in RUNWAY_MODEL_INPUTS
-                                 if f"{c}__in" in renamed.columns])
-    feed = feed.withColumn("lookahead", F.col("lookahead__in") if "lookahead__in" in feed.columns
-                           else F.col(FL.BEST_SECONDS))
-    scored = model.transform(_runway_model_rows(feed))
-    keep = [c for c in ticks.columns if c not in cols and c != "predicted_arrival_runway"]
-    return scored.select(*keep, F.when(F.col("timestamp__in").isNotNull(),
-                                       F.col("predicted_arrival_runway")).alias("predicted_arrival_runway"))
+    ctx = _ctx(spark, data_dir, cfg)
+    rows = ctx.persist(ctx.runway_rows)
+    return RW.runway_accuracy(RW.predict_runway(rows, ctx.runway_model, ctx.airport.known_runways))
 
 
 def upstream_runway_prediction(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
-    """Score a stored arrival-runway model on the lookahead-joined runway inputs of each tick."""
-    from pyspark.ml import PipelineModel
-
+    """What the stored runway model predicts at each tick, from the inputs joined by lookahead."""
     ctx = _ctx(spark, data_dir, cfg)
-    path = f"{ctx.out_dir}/models/arrival_runway"
-    fit_runway_model(ctx.t.runway_model_inputs, ctx.cfg.seed).write().save(path)
-    model = PipelineModel.load(path)
-    la = FL.lookahead_join(ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS), ctx.runway_inputs_x, ctx.cfg)
-    return score_upstream_model(la, model).select("gufi", "timestamp", "predicted_arrival_runway")
+    joined = FL.lookahead_join(ctx.ticks.select("gufi", "timestamp", FL.BEST_SECONDS), ctx.runway_inputs_x, ctx.cfg)
+    return ctx.with_predicted_runway(joined).select("gufi", "timestamp", RW.PREDICTED)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:

@@ -101,13 +101,17 @@ def attach_class(df: DataFrame, class_map: DataFrame, type_col: str = "aircraft_
 
 @dataclass
 class FittedFeatures:
-    """Learned encoders: vocabularies per input, runway list and class categories."""
+    """Learned encoders: vocabularies per input, runway list and class categories.
+
+    ``numeric`` names further columns that are features as they are, null counting as 0.
+    """
 
     vocab: dict[str, list[str]]
     runways: list[str]
     classes: list[str]
     spec: Sequence[InputSpec] = field(default=DEFAULT_INPUTS)
     flag_nulls: bool = True
+    numeric: tuple[str, ...] = ()
 
     def feature_columns(self) -> list[tuple[str, Column]]:
         """(name, expression) of every model feature, in a fixed order."""
@@ -126,7 +130,7 @@ class FittedFeatures:
             elif i.encoder == "aircraft_class":
                 out += [(f"aircraft_class={c}", e.cast("double")) for c, e in
                         zip(self.classes, one_hot_fixed(F.col("aircraft_class"), self.classes))]
-        return out
+        return out + [(n, F.coalesce(F.col(n).cast("double"), F.lit(0.0))) for n in self.numeric]
 
     def names(self) -> list[str]:
         return [n for n, _ in self.feature_columns()]
@@ -153,7 +157,8 @@ def prepare_inputs(df: DataFrame, runways: Sequence[str], class_map: DataFrame |
 
 
 def fit_features(train: DataFrame, runways: Sequence[str], class_map: DataFrame | None,
-                 spec: Sequence[InputSpec] = DEFAULT_INPUTS, flag_nulls: bool = True) -> FittedFeatures:
+                 spec: Sequence[InputSpec] = DEFAULT_INPUTS, flag_nulls: bool = True,
+                 numeric: Sequence[str] = ()) -> FittedFeatures:
     """Learn vocabularies from training rows (already prepared) and the class categories."""
     learned = [i.name for i in spec if i.encoder == "onehot_learned"]
     vocab: dict[str, list[str]] = {n: [] for n in learned}
@@ -164,7 +169,7 @@ def fit_features(train: DataFrame, runways: Sequence[str], class_map: DataFrame
     if class_map is not None:
         classes = [r.category for r in class_map.where(F.col("category").isNotNull())
                    .select("category").distinct().orderBy("category").collect()]
-    return FittedFeatures(vocab, list(runways), classes, spec, flag_nulls)
+    return FittedFeatures(vocab, list(runways), classes, spec, flag_nulls, tuple(numeric))
 
 
 def valid_inputs(spec: Sequence[InputSpec] = DEFAULT_INPUTS) -> Column:

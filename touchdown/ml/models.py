@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.ml.features import FittedFeatures, valid_inputs
-from touchdown.ml.spec import DEFAULT_INPUTS, DEFAULT_TARGET, InputSpec, TargetSpec
+from touchdown.ml.spec import DEFAULT_INPUTS, DEFAULT_TARGET, Duration, InputSpec, TargetSpec
 
 BASE = "seconds_to_arrival_runway_best_time"
 
@@ -121,22 +122,29 @@ class ResidualModel:
         return scored.withColumn(out, pred).drop("features", "__residual_hat")
 
     def save(self, path: str) -> None:
-        """Store the MLlib model and a JSON record of parameters and feature names."""
+        """Store the MLlib model, and a JSON record of everything else that scoring needs."""
+        f = self.features
         self.model.write().save(f"{path}/model")
-        meta = {"name": self.name, "base": self.base, "params": self.params,
-                "features": self.features.names(), "vocab": self.features.vocab,
-                "runways": self.features.runways, "classes": self.features.classes,
-                "scale": self.scale, "training_rows": self.training_rows, "training_seconds": self.training_seconds,
+        meta = {"name": self.name, "base": self.base, "params": self.params, "features": f.names(), "vocab": f.vocab,
+                "runways": f.runways, "classes": f.classes, "spec": [asdict(i) for i in f.spec],
+                "flag_nulls": f.flag_nulls, "numeric": list(f.numeric), "scale": self.scale,
+                "training_rows": self.training_rows, "training_seconds": self.training_seconds,
                 "test_rows": self.test_rows}
-        spark = _active()
+        spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{path}/meta")
 
-
-def _active():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession()
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ResidualModel:
+        """A stored model with its encoders and guard, ready to score."""
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        spec = tuple(InputSpec(**{**i, "duration": Duration(**i["duration"]) if i["duration"] else None})
+                     for i in meta["spec"])
+        features = FittedFeatures(meta["vocab"], meta["runways"], meta["classes"], spec, meta["flag_nulls"],
+                                  tuple(meta["numeric"]))
+        model = DefaultParamsReader.loadParamsInstance(f"{path}/model", spark.sparkContext)
+        return cls(meta["name"], model, features, meta["base"], meta["params"], meta["training_rows"],
+                   meta["training_seconds"], meta["scale"], meta["test_rows"])
 
 
 def fit_residual(name: str, estimator, train: DataFrame, features: FittedFeatures, label: str = DEFAULT_TARGET.name,

@@ -333,8 +333,7 @@ def snapshot_table(flights: DataFrame, best_log: DataFrame, tbfm_x: DataFrame, t
 
     The sample is drawn right after the grid, before the as-of joins, so the
     joins only see the sampled ticks.  Flight attributes ride along from the
-    grid, so no join back on the flight key is needed.  The metering runway
-    stands in for the runway model's prediction.
+    grid, so no join back on the flight key is needed.
     """
     from touchdown.operators.sampling import sample_flag
 
@@ -346,8 +345,7 @@ def snapshot_table(flights: DataFrame, best_log: DataFrame, tbfm_x: DataFrame, t
     ticks = ticks.withColumn(BEST_SECONDS, seconds_between("timestamp", BEST))
     ticks = tbfm_state(ticks, tbfm_x, cfg)
     ticks = track_state(ticks, track_x, cfg)
-    ticks = lookahead_join(ticks, runway_inputs, cfg)
-    return ticks.withColumn("predicted_arrival_runway", F.col("arrival_runway_tbfm"))
+    return lookahead_join(ticks, runway_inputs, cfg)
 
 
 #: Train-only columns of the training set: kept for evaluation, never model features.
