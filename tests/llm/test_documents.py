@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from touchdown.llm import host_rules, language_id, licenses, minhash_dedup, mixing, packing, quality_model
+from touchdown.llm import host_rules, language_id, license_texts, licenses, minhash_dedup, mixing, packing, quality_model
 
 SCHEMA = "doc_id long, text string, source string, kept string"
 WORDS = [a + b for a in ("ba", "ko", "ri", "tu", "ze", "mo") for b in ("na", "lo", "ste", "ker", "vi")]
@@ -232,7 +232,7 @@ def test_licences_are_found_anywhere_in_a_text():
     notice = "This work is licensed under the GNU General Public License,\nversion 2."
     assert known.scan(f"{before}. {notice} {after}") == [("GPL-2.0", 1.0, notice)]
     assert known.scan(f"{before} released under the MIT License {after}") == [("MIT", 1.0, "released under the MIT License")]
-    assert known.scan(f"{before} licensed under CC BY-NC-ND 4.0 {after}") == known.scan(f"{before}\n{after}") == []
+    assert known.scan(f"{before} licensed under CC BY-NC-ND 3.0 {after}") == known.scan(f"{before}\n{after}") == []
 
 
 def test_language_of_switching_text(spark):
@@ -267,3 +267,23 @@ def test_quality_on_held_out_texts():
     assert np.mean((scores[:-2] >= 0.5) == [y for _, y in made[300:]]) > 0.97 and ((0 <= scores) & (scores <= 1)).all()
     together, alone = model.score(["a" * 5000, made[0][0]]), [model.score([x])[0] for x in ("a" * 5000, made[0][0])]
     assert np.allclose(together, alone)
+
+
+@pytest.mark.parametrize("notice, name", [
+    (license_texts.AGPL.format(version=3), "AGPL-3.0"), (license_texts.LGPL.format(version="2.1"), "LGPL-2.1"),
+    (license_texts.LGPL.format(version=3), "LGPL-3.0"), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"), ("This is not licensed under the MIT License.", None),
+    ("This project is not licensed under the terms of the MIT license.", None)])
+def test_the_right_licence_or_none(notice, name):
+    known = licenses.Templates(licenses.TEMPLATES, licenses.SIMILAR)
+    for text in (notice, f"Some words before. {notice} Some words after."):
+        assert [found for found, *_ in known.scan(text)] == ([name] if name else [])
+
+
+def test_licences_of_odd_rows(spark):
+    rows = [(1, "", "x", "y"), (1, "Licensed under the ISC License.", "x", "y"), (None, "Licensed under the ISC License.", "x", "y")]
+    docs = spark.createDataFrame(rows + rows[1:2], "doc_id long, text string, licenses string, source string")
+    found = [(r.doc_id, [x.license for x in r.licenses]) for r in licenses.scan_licenses(docs).collect()]
+    assert sorted(found, key=str) == [(1, ["ISC"]), (1, ["ISC"]), (1, []), (None, ["ISC"])]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 import zstandard
 
 from touchdown.llm import embedding_dedup, warc
@@ -106,3 +108,43 @@ def test_vectors_far_apart_have_no_links(spark):
     rows = spark.createDataFrame([(i, np.eye(8)[i].tolist()) for i in range(8)], "vec_id long, embedding array<float>")
     assert {(r.vec_id, r.n_links, r.kept) for r in embedding_dedup.embedding_duplicates(rows).collect()} == {
         (i, 0, True) for i in range(8)}
+
+
+def test_archives_keep_long_repeated_and_missing_keys(spark, tmp_path):
+    body = "<p>the same page</p>" * 9
+    rows = [("k" * 40, None, body), (None, None, "x"), ("b", None, "y"), ("b", None, "z"), ("z" * 33, None, body)]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id string, url string, html string"), folder=str(tmp_path))
+    back = [(r.page, r.record_type, r.refers_to) for r in warc.read_archives(archives, str(tmp_path)).collect()]
+    assert sorted(back, key=str) == sorted([("k" * 40, "response", None), (None, "response", None), ("b", "response", None),
+                                            ("b", "response", None), ("z" * 33, "revisit", "k" * 40)], key=str)
+
+
+#: Made-up paragraphs and layouts: one word in a wrapper's class, or a form around the page, must not cost the article.
+PARAGRAPHS = "<p>The river runs past the old mill and on to the sea, as it did before.</p>" * 12
+WRAPPERS = ["<form id='aspnetForm'>{}</form>", "<div class='content-sidebar-wrap'>{}</div>", "<div class='sidebar-right'>{}</div>",
+            "<div class='content ad-free'>{}</div>"]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("article", [f"<article>{PARAGRAPHS}</article>", f"<div>{PARAGRAPHS}</div>"])
+def test_wrappers_keep_their_article(wrapper, article):
+    around = "<div class='menu'><a>Home</a></div>{}<div class='comments'>" + "<p>I was there once as well, long ago.</p>" * 60 + "</div>"
+    inside = around.format(article) + "<div class='newsletter'><form>Subscribe</form></div>"
+    page = f"<html><body>{wrapper.format(inside)}<footer>About us</footer></body></html>"
+    assert main_text(page).split("\n") == ["The river runs past the old mill and on to the sea, as it did before."] * 12
+
+
+@pytest.mark.parametrize("page", ["<p>a</p>" + "<!-- " * 200_000, "<div>" * 100_000 + "a", "<p>" + "<span>" * 100_000 + "a",
+                                  "a" + "<script>" * 100_000, "a" + "</b>" * 200_000])
+def test_broken_pages_take_time_in_proportion(page):
+    start = time.monotonic()
+    assert main_text(page) == "a" and time.monotonic() - start < 30
+
+
+def test_pages_with_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>one</p>", "x", "y"), (1, "<p>one</p>", "x", "y"), (None, None, "x", "y")],
+                                  "page_id long, html string, text string, n_chars string")
+    found = extract_main_text(pages)
+    assert found.columns == ["page_id", "text", "n_chars"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "one", 3), (1, "one", 3), (None, "", 0)]
+    assert extract_main_text(pages.limit(0)).count() == 0

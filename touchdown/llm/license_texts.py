@@ -30,6 +30,12 @@ GPL = """This program is free software: you can redistribute it and/or modify it
 License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
 
+LGPL = GPL.replace("GNU General", "GNU Lesser General").replace("This program", "This library")
+AGPL = GPL.replace("GNU General", "GNU Affero General")
+
+BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+
 MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
@@ -40,10 +46,15 @@ TEMPLATES = {
     "MIT": [MIT, "Released under the MIT License.", "Licensed under the MIT License.",
             "This project is licensed under the terms of the MIT license."],
     "ISC": [ISC, "Licensed under the ISC License."],
-    "BSD": [BSD_CONDITIONS, "Released under the BSD License.", "Licensed under the BSD 3-Clause License."],
+    "BSD": [BSD_CONDITIONS, "Released under the BSD License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": [BSD_ENDORSEMENT, "Licensed under the BSD 3-Clause License."],
     "Apache-2.0": [APACHE, "Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."],
     "GPL-2.0": [GPL.format(version=2), "This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": [GPL.format(version=3), "This work is licensed under the GNU General Public License, version 3."],
+    "LGPL-2.1": [LGPL.format(version="2.1"), "This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0": [LGPL.format(version=3), "This work is licensed under the GNU Lesser General Public License, version 3."],
+    "AGPL-3.0": [AGPL.format(version=3), "This work is licensed under the GNU Affero General Public License, version 3."],
     "MPL-2.0": [MPL, "Licensed under the Mozilla Public License, version 2.0."],
     "Unlicense": [UNLICENSE],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.",
@@ -54,4 +65,14 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
 }
+
+#: Words that name another licence than the template's, or deny it, where the template does not have them.
+TELLING = frozenset("affero lesser library noncommercial noderivatives noderivs sharealike nc nd sa not never "
+                    "mit isc bsd apache mozilla gnu".split())

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.license_texts import TEMPLATES
+from touchdown.llm.license_texts import TELLING, TEMPLATES
 from touchdown.llm.storage import text_session
 
 SIMILAR = 0.8
@@ -82,7 +82,8 @@ class Templates:
         Compared is every run of neighbouring sentences or lines, whatever line
         and paragraph breaks lie within it.  Notices inside a sentence are found
         too, but must end as the template does: the licence's name often comes
-        last, and without it one notice reads like another.
+        last, and without it one notice reads like another.  A piece with a word
+        that names another licence, or a "not", is no notice of this one.
         """
         text = text or ""
         words = normalised(text)
@@ -94,7 +95,8 @@ class Templates:
             return []
         units = Units(text)
         found: dict[str, Match] = {}
-        for match in _strongest(self._matches(pairs, units, likely), pairs):
+        matches = [m for m in self._matches(pairs, units, likely) if not _denied(m, words, units)]
+        for match in _strongest(matches, pairs):
             if match.name not in found or match.score > found[match.name].score:
                 found[match.name] = match
         return [(name, m.score, units.piece(m.first, m.last)) for name, m in sorted(found.items())]
@@ -132,6 +134,12 @@ class Templates:
         return best
 
 
+def _denied(match: Match, words: list[str], units: Units) -> bool:
+    """Whether the matched words, or up to three before them in their sentence, hold a telling word that the template lacks."""
+    before = max(units.opening[match.first], match.first - 3)
+    return bool(TELLING.intersection(words[before:match.last + 1]).difference(chain.from_iterable(match.template)))
+
+
 def _strongest(matches: list[Match], pairs: list[tuple[str, str]]) -> list[Match]:
     """Leaves out matches whose common bigrams all belong to a stronger match of another licence."""
     places = [[i for i in range(m.first, m.last) if pairs[i] in m.template] for m in matches]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,7 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt rtc s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold an article's text.
-DROPPED = frozenset("head title script style noscript template iframe object svg math canvas audio video nav footer aside form "
+DROPPED = frozenset("head title script style noscript template iframe object svg math canvas audio video nav footer aside "
                     "button select option textarea input dialog menu".split())
 #: Words in class, id or role that mark a part of the page as something else than its article.
 MARKS = frozenset("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -33,6 +34,12 @@ MARKS = frozenset("ad ads adv advert adverts advertisement advertising banner br
                   "complementary contentinfo alert alertdialog dialog search".split())
 #: Class names that start so only tell how a part is laid out, as in "no-sidebar".
 LAYOUT = ("no", "has", "with", "without", "is")
+#: Marks of readers' comments, which may well be longer than the article.
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
+#: A marked part with so many times the text outside all marked parts is no side matter but wraps the article.
+WRAPS = 4
+#: What hides all that follows until it ends.
+HIDING = re.compile(r"<!--|<(script|style)\b", re.IGNORECASE)
 #: What a head may hold; any other start tag ends it.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements of running text; the core of a page is what holds them.
@@ -48,12 +55,17 @@ WORDS = re.compile(r"[a-z]+")
 
 
 class Node:
-    """An element: ``parts`` are its texts and child elements in page order."""
+    """An element: ``parts`` are its texts and child elements in page order.
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    ``marked`` parts are dropped unless they turn out to wrap the article; those
+    marked as ``replies`` always go.
+    """
+
+    __slots__ = ("tag", "parent", "parts", "dropped", "marked", "replies", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+        self.marked = self.replies = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -64,12 +76,17 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.open = Counter()
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
-        node = self.at
+        if not any(self.open[t] for t in tags):
+            return
+        node, left = self.at, []
         while node.parent is not None and node.tag not in within:
+            left.append(node.tag)
             if node.tag in tags:
                 self.at = node.parent
+                self.open.subtract(left)
                 return
             node = node.parent
 
@@ -83,33 +100,31 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, {"table", "td", "th", "button", "object"})
         if tag in ENDS_LIKE:
             self._close(*ENDS_LIKE[tag])
-        node = Node(tag, self.at, tag in DROPPED or self._marked(tag, attrs))
+        node = Node(tag, self.at, tag in DROPPED)
+        self._mark(node, attrs)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
-    def _marked(self, tag: str, attrs) -> bool:
-        if tag == "header":
-            return not self._inside(("article", "main"))
-        whole = tag in ("article", "main") and not self._inside(("article", "main"))
+    def _mark(self, node: Node, attrs) -> None:
+        inside = self.open["article"] or self.open["main"]
+        if node.tag == "header":
+            node.dropped = not inside
+            return
+        node.marked = node.tag == "form"
+        whole = node.tag in ("article", "main") and not inside
         for name, value in attrs:
             value = (value or "").lower()
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
+                node.dropped = True
             if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
+                node.dropped = True
             if name in ("class", "id", "role"):
                 names = [WORDS.findall(x) for x in value.split()]
                 said = {w for n in names if n and n[0] not in LAYOUT for w in n} & MARKS
-                if said & {"comment", "comments", "reply", "replies"} if whole else said:
-                    return True
-        return False
-
-    def _inside(self, tags) -> bool:
-        node = self.at
-        while node is not None and node.tag not in tags:
-            node = node.parent
-        return node is not None
+                node.replies |= bool(said & REPLIES)
+                node.marked |= bool(said & REPLIES if whole else said)
 
     def handle_endtag(self, tag):
         self._close({tag}, frozenset() if tag not in INLINE else ENDS_P)
@@ -118,6 +133,30 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def _drop_marked(root: Node) -> None:
+    """Drops the marked parts other than those that wrap the article.
+
+    A wrapper holds an ``article`` or ``main`` that is not marked itself, or nearly all text outside other marked parts.
+    """
+    order, stack, chars, holds = [], [root], Counter(), set()
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [p for p in node.parts if isinstance(p, Node) and not p.dropped]
+    for node in reversed(order):
+        chars[node] += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        if node.tag in ("article", "main") and not node.marked:
+            holds.add(node)
+        if node.parent is not None:
+            if not node.marked:
+                chars[node.parent] += chars[node]
+            if node in holds and not node.replies:
+                holds.add(node.parent)
+    for node in order:
+        if node.marked:
+            node.dropped = node.replies or not (node in holds or chars[node] > WRAPS * chars[root])
+
+
 def _density(chars: int, tags: int, link_chars: int, link_tags: int, linked: float) -> float:
     """Characters per tag, lowered by the share of them in links; ``linked`` is that share in the whole page."""
     if not chars:
@@ -164,6 +203,7 @@ def _article(root: Node) -> list[Node]:
     its neighbours that are dense enough, within ``main`` if the page has one
     there.  A ``main`` whose core lies in no ``article`` is the text as it is.
     """
+    _drop_marked(root)
     order = _measure(root)
     core = max((n for n in order if n.tag not in INLINE and n.tag not in PARAGRAPHS), key=lambda n: n.total)
     way = [core]
@@ -172,7 +212,7 @@ def _article(root: Node) -> list[Node]:
     threshold = min(n.density for n in way)
     core = next((n for n in way if n.tag in ("article", "main")), core)
     top = next((n for n in way if n.tag == "main"), root)
-    chosen, stack = [], [top]
+    chosen, stack, way = [], [top], set(way)
     while stack:
         node = stack.pop()
         if node is core or node not in way and node.density >= threshold and node.chars:
@@ -182,6 +222,21 @@ def _article(root: Node) -> list[Node]:
     return chosen
 
 
+def _shown(html: str) -> str:
+    """The page without comments, scripts and styles; one that never ends hides the rest of the page."""
+    kept, at = [], 0
+    while start := HIDING.search(html, at):
+        kept.append(html[at:start.start()])
+        if start[1]:
+            end = re.compile(f"</{start[1]}[^>]*>", re.IGNORECASE).search(html, start.end())
+        else:
+            end = re.compile("-?>").match(html, start.end()) or re.compile("--!?>").search(html, start.end())
+        if not end:
+            return "".join(kept)
+        at = end.end()
+    return "".join(kept) + html[at:]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, white space within a block as one space.
 
@@ -190,7 +245,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(_shown(html))
     builder.close()
     blocks, words = [], []
 
@@ -222,10 +277,12 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame, html: str = "html", carry: list[str] | None = None) -> DataFrame:
     """Adds ``text`` and its length ``n_chars`` to the columns ``carry`` (by default all but the page itself).
 
-    Every row gives a row, repeated ones too.
+    They take the place of columns of these names.  Every row gives a row,
+    repeated ones and those without a key too; an empty table gives an empty result.
     """
     text_session(pages.sparkSession)
     carry = [c for c in pages.columns if c != html] if carry is None else carry
+    carry = [c for c in carry if c not in ("text", "n_chars")]
 
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:

@@ -22,6 +22,7 @@ from touchdown.llm.storage import stored, text_session
 HALF_KEYS = 12
 MINHASHES_PER_HALF = 3
 SIMILAR_PERCENT = 80
+KEYS_PER_TASK = 1_000_000
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -117,7 +118,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("left").alias("left"),
         F.first("right").alias("right")), "nodes")
 
-    keys = (nodes.select("id", "n", "right", F.posexplode("left").alias("i", "l"))
+    # Every row becomes 144 keys, so the rows are dealt to as many tasks as the keys need.
+    placed = nodes.repartition(max(1, -(-nodes.count() * HALF_KEYS ** 2 // KEYS_PER_TASK)))
+    keys = (placed.select("id", "n", "right", F.posexplode("left").alias("i", "l"))
             .select("id", "n", "i", "l", F.posexplode("right").alias("j", "r"))
             .select("id", "n", F.xxhash64("i", "l", "j", "r").alias("key")))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import pandas as pd
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.llm.storage import stored, text_session
@@ -34,6 +35,8 @@ SAMPLE_BYTES = 4 << 20
 ARCHIVE_BYTES = 1 << 30
 #: Payloads below this size are always stored.
 MIN_REVISIT_BYTES = 100
+#: Start of the names of records whose page has no key.
+UNNAMED = "unnamed:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -43,7 +46,7 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
-    name = uuid.uuid4().hex if page_id is None else page_id
+    name = f"{UNNAMED}{uuid.uuid4().hex}" if page_id is None else page_id
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{name}>",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -120,17 +123,26 @@ def with_originals(pages: DataFrame, key: str = "page_id", html: str = "html") -
     return found.select("key", "url", "html", F.when(other, F.col("original")).alias("refers_to"))
 
 
+def located(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system; without one it lies where Spark itself would write, not on each worker's disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    place = store.makeQualified(path).toString()
+    return f"file://{place.removeprefix('file:')}" if re.match("file:/(?!/)", place) else place
+
+
 def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", folder: str | None = None,
                    limit: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes every page to archives in ``folder`` and returns ``path, records, bytes`` of each archive.
 
     ``folder`` is a location that all workers share, by default a new one below
     the shared folder.  A task starts its next archive when one has passed
-    ``limit`` bytes.  Each attempt of a task writes files of its own name,
+    ``limit`` bytes.  Rows without a key are written too and read back without
+    one; rows that share a key are records of their own.  Each attempt of a task writes files of its own name,
     and only those of attempts that ended well are in the returned table.
     """
     spark = text_session(pages.sparkSession)
-    folder = folder or run_dir(spark, "warc")
+    folder = located(spark, folder or run_dir(spark, "warc"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def records() -> Iterator[bytes]:
@@ -140,7 +152,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", html: str = "html", f
                                       None if pd.isna(other) else other)
 
         task, waiting, part = TaskContext.get(), records(), 0
-        store, base = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, base = fs.FileSystem.from_uri(folder)
         while (first := next(waiting, None)) is not None:
             name = f"{base}/pages-{task.partitionId():05d}-{part:03d}-{task.taskAttemptId()}.warc.zst"
             store.create_dir(base, recursive=True)
@@ -160,8 +172,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     Payloads are unpacked and their digests computed anew; a revisit has its
     original's size and digest in its headers.  ``payload`` is null for revisits.
     """
+    folder = located(archives.sparkSession, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, _ = fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+        store, _ = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for path in batch["path"]:
                 rows, held = [], 0
@@ -183,7 +197,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 def _page_row(fields: dict[str, str], block: bytes) -> tuple:
     http, _, payload = block.partition(b"\r\n\r\n")
     page, other = (fields.get(x, "").removeprefix("<urn:page:").removesuffix(">") for x in ("warc-record-id", "warc-refers-to"))
-    page = page if len(page) < 32 else None
+    page = None if page.startswith(UNNAMED) else page
     if fields["warc-type"] == "revisit":
         size = int(http.rpartition(b"Content-Length: ")[2])
         return page, fields.get("warc-target-uri"), "revisit", other, size, fields["warc-payload-digest"][7:], None
