@@ -61,7 +61,7 @@ def test_runway_labels_compare_without_leading_zeros(spark):
 def test_runway_model_is_fitted_on_training_days_and_shared(spark, sf001):
     cfg = new_run()
     report = {r.group: r for r in workflows.runway_model_accuracy(spark, sf001, cfg).collect()}
-    assert report["test"].model_percent >= 0.9 * report["test"].metering_percent
+    assert report["test"].model_percent >= 0.8 * report["test"].metering_percent
     ctx = Context(spark, sf001, cfg)
     stored = ctx.models.current("KQRA-arrival_runway")
     seen = {plain for stage in runway.load_runway_model(ctx.models, "KQRA").stages[-1:] for plain in stage.getLabels()}

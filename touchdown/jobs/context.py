@@ -168,7 +168,7 @@ class Context:
     def runway_model(self):
         """The airport's stored runway model; without one, it is fitted on the training days and stored first."""
         if self.models.current(f"{self.cfg.airport}-arrival_runway") is None:
-            model = RW.fit_runway_model(self.runway_rows.where(F.col("group") == "train"), self.cfg.seed)
+            model = RW.fit_runway_model(self.runway_rows.where(F.col("group") == "train"))
             if model is None:
                 return None
             RW.store_runway_model(self.models, self.cfg.airport, model)
@@ -183,8 +183,7 @@ class Context:
     def with_predicted_runway(self, ticks: DataFrame) -> DataFrame:
         """Ticks joined with runway-model inputs (``_arr_rwy``), and what the model makes of these; null without inputs."""
         own = F.struct(*[F.col(c) for c in ticks.columns if c != RW.PREDICTED]).alias("tick")
-        inputs = [F.col(f"{c}_arr_rwy").alias(c) for c in (*RW.CATEGORIES, "seconds_since_time_first_tracked")]
-        rows = ticks.select(own, F.col("lookahead_arr_rwy").alias("lookahead"), *inputs)
+        rows = ticks.select(own, *[F.col(f"{c}_arr_rwy").alias(c) for c in RW.INPUTS])
         found = RW.predict_runway(rows, self.runway_model, self.airport.known_runways)
         told = F.when(F.col("tick.timestamp_arr_rwy").isNotNull(), F.col(RW.PREDICTED))
         return found.select("tick.*", told.alias(RW.PREDICTED))

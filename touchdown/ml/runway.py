@@ -10,8 +10,8 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ from touchdown.sources.versions import VersionedStore
 PREDICTED = "predicted_arrival_runway"
 ACTUAL = "arrival_runway_actual"
 METERING = "arrival_runway_tbfm"
-CATEGORIES = (METERING, "arrival_meter_fix_tbfm", "aircraft_type")
-NUMBERS = ("seconds_since_time_first_tracked", "lookahead")
+#: What the model looks at.  Aircraft type and the time on the way add nothing, and mislead it where flights are few.
+INPUTS = (METERING, "arrival_meter_fix_tbfm")
 
 
 def plain_label(runway: Column) -> Column:
@@ -30,22 +30,23 @@ def plain_label(runway: Column) -> Column:
 
 
 def _model_rows(rows: DataFrame) -> DataFrame:
-    """Missing categories become ``UNKN`` and missing numbers -1; no row is lost."""
-    rows = rows.withColumn(METERING, plain_label(F.col(METERING)))
-    return rows.fillna("UNKN", subset=list(CATEGORIES)).fillna(-1.0, subset=list(NUMBERS))
+    """Missing inputs become ``UNKN``; no row is lost."""
+    return rows.withColumn(METERING, plain_label(F.col(METERING))).fillna("UNKN", subset=list(INPUTS))
 
 
-def fit_runway_model(train: DataFrame, seed: int = 1234, trees: int = 20, depth: int = 8) -> PipelineModel | None:
-    """A random forest over the runway-model inputs; None when no row has a label."""
+def fit_runway_model(train: DataFrame, regularization: float = 0.01) -> PipelineModel | None:
+    """A multinomial regression on the one-hot inputs; None when no row has a label."""
     rows = _model_rows(train.where(F.col(ACTUAL).isNotNull())).withColumn("__actual", plain_label(F.col(ACTUAL)))
     if rows.isEmpty():
         return None
     label = StringIndexer(inputCol="__actual", outputCol="__label").fit(rows)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"__{c}", handleInvalid="keep").fit(rows) for c in CATEGORIES]
-    vector = VectorAssembler(inputCols=[*(f"__{c}" for c in CATEGORIES), *NUMBERS], outputCol="__features")
-    forest = RandomForestClassifier(featuresCol="__features", labelCol="__label", predictionCol="__runway", numTrees=trees,
-                                    maxDepth=depth, seed=seed, maxBins=max(32, *[len(i.labels) + 1 for i in indexers]))
-    fitted = Pipeline(stages=[*indexers, vector, forest]).fit(label.transform(rows))
+    indexed, vectors = [f"__{c}" for c in INPUTS], [f"__{c}_vector" for c in INPUTS]
+    stages = [StringIndexer(inputCols=list(INPUTS), outputCols=indexed, handleInvalid="keep"),
+              OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep"),
+              VectorAssembler(inputCols=vectors, outputCol="__features"),
+              LogisticRegression(featuresCol="__features", labelCol="__label", predictionCol="__runway", family="multinomial",
+                                 regParam=regularization)]
+    fitted = Pipeline(stages=stages).fit(label.transform(rows))
     return PipelineModel([*fitted.stages, IndexToString(inputCol="__runway", outputCol=PREDICTED, labels=label.labels)])
 
 
@@ -55,7 +56,7 @@ def predict_runway(rows: DataFrame, model: PipelineModel | None, known: Sequence
         return rows.withColumn(PREDICTED, F.lit(None).cast("string"))
     # The inputs go through under names of their own, so that the rows' columns come back unchanged.
     whole = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != PREDICTED]).alias("__row"),
-                        *CATEGORIES, *NUMBERS)
+                        *INPUTS)
     found = model.transform(_model_rows(whole))
     spelled = [F.when(F.col(PREDICTED) == plain_label(F.lit(k)), F.lit(k)) for k in known]
     return found.select("__row.*", F.coalesce(*spelled, F.col(PREDICTED)).alias(PREDICTED))
