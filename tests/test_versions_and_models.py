@@ -141,3 +141,14 @@ def test_backtest_never_looks_ahead(spark, sf001):
     rows = experiments.rolling_backtest(spark, sf001, cutoffs=(dt.date(2024, 2, 1), dt.date(2024, 3, 22))).collect()
     assert rows[0].training_rows == 0 and rows[0].forest_mean_absolute_error is None
     assert rows[1].training_rows > 0 and rows[1].forest_mean_absolute_error <= 1.5 * rows[1].baseline_mean_absolute_error
+
+
+def test_a_run_in_batches_trains_on_the_merged_ticks(spark, sf0001):
+    whole, batched = ({(r.model, r.group): r for r in workflows.end_to_end_run(spark, sf0001, new_run(), batch_days=days).collect()}
+                      for days in (None, 20))
+    assert whole.keys() == batched.keys() and whole
+    for key, r in whole.items():
+        b = batched[key]
+        assert (b.num_rows, b.num_predictions) == (r.num_rows, r.num_predictions)
+        if r.mean_absolute_error is not None:
+            assert b.mean_absolute_error == pytest.approx(r.mean_absolute_error, rel=1e-9 if key[0] == "baseline" else 0.5)

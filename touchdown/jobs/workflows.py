@@ -95,7 +95,7 @@ def write_batches(spark: SparkSession, data_dir: str, cfg: RunConfig, path: str,
         if fs.exists(marker):
             continue
         ctx = Context(spark, data_dir, bcfg)
-        df = ctx.ticks if frame == "ticks" else FL.training_set(ctx.snapshots)
+        df = FL.training_set(ctx.snapshots) if frame == "training_set" else getattr(ctx, frame)
         (df.withColumn("batch_index", F.lit(i)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_index").parquet(path))
         fs.create(marker, True).close()
@@ -204,8 +204,9 @@ def end_to_end_run(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
     """Extract, engineer, train and evaluate one airport and range in sequence.
 
     The extracts are written first and the later stages read them back,
-    so each stage starts from stored data.  With ``batch_days`` the tick
-    frame is built in overlapping batches and merged.  Returns the metrics.
+    so each stage starts from stored data.  With ``batch_days`` the ticks are
+    built in overlapping batches, and the model is trained on the merged ones.
+    Returns the metrics.
     """
     from touchdown.jobs.extracts import extract_airport_window
     from touchdown.sources.extracts import read_extract
@@ -222,8 +223,11 @@ def end_to_end_run(spark: SparkSession, data_dir: str, cfg: RunConfig | None = N
     flights = stored.persist(stored.flights)
     stored.__dict__["flights"] = flights
     if batch_days:
-        path = run_dir(spark, "tick_batches", ctx.cfg.run_id)
-        write_batches(spark, data_dir, ctx.cfg, path, batch_days, overlap_days)
+        path = run_dir(spark, "model_tick_batches", ctx.cfg.run_id)
+        write_batches(spark, data_dir, ctx.cfg, path, batch_days, overlap_days, frame="ticks_wide")
+        merged = _merge([spark.read.parquet(path)], ["gufi", "timestamp"]).drop("batch_index")
+        # The last batch reaches beyond the range; its later flights are left out.
+        stored.__dict__["ticks_wide"] = stored.persist(merged.join(flights.select("gufi"), "gufi", "left_semi"))
     t0 = time.time()
     params = dict(MO.FOREST_DEFAULTS)
     model, scored = MJ._fit_and_score(stored, "RandomForestRegressor", MO.forest(params, ctx.cfg.seed), params,
