@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.functions.time import add_seconds, epoch_micros, ts_lit
+from touchdown.functions.time import add_seconds, epoch_micros, operational_date, ts_lit
 from touchdown.jobs.context import Context
+from touchdown.ml import models as MO
+from touchdown.operators import error_history as EH
 from touchdown.operators.horizons import announced_intervals
 from touchdown.plans import flights as FL
 from touchdown.plans.config import RunConfig
+from touchdown.session import run_dir
+from touchdown.sources.versions import VersionedStore
 
 HORIZONS_MINUTES = (30, 60, 120)
 INTERVAL_SECONDS = 900.0
@@ -40,3 +44,23 @@ def arrival_demand_forecast(spark: SparkSession, data_dir: str, cfg: RunConfig |
     told = [F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
         ("p", "predicted_landings"), ("a", "actual_landings"), ("h", "hits"))]
     return grid.join(counts, keys, "left").select(*keys, *told)
+
+
+def trailing_week_errors(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Errors of the guarded baseline by lookahead, for every day over the seven days that end with it.
+
+    A tick belongs to the operational day of its flight's landing.  The days of
+    this run are added to the store of the run id, or replaced there; a run over
+    one new day reads that day's ticks and the summaries of the six before it.
+    """
+    ctx = Context(spark, data_dir, cfg)
+    landed = add_seconds("timestamp", FL.LABEL)
+    scored = MO.baseline(ctx.model_frame).select(
+        operational_date(landed, ctx.airport.tz_name, ctx.cfg.day_start_hour).alias("day"), FL.LABEL,
+        MO.guard(F.col("pred_baseline")).alias("prediction"))
+    summaries = ctx.persist(EH.summarise_days(scored, FL.LABEL))
+    days = [r.day for r in summaries.select("day").distinct().collect()]
+    store = VersionedStore(spark, run_dir(spark, f"error_history/{ctx.cfg.airport}", ctx.cfg.run_id))
+    # A run without ticks still leaves a store that can be read.
+    EH.replace_days(store, summaries, days or [ctx.cfg.start.date()])
+    return EH.trailing_report(store, days or [ctx.cfg.start.date()])

@@ -10,6 +10,7 @@ stay on disk, for readers that still use them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,9 +55,10 @@ class VersionedStore:
         table.write.parquet(folder)
         self.commit(part, folder)
 
-    def read(self) -> DataFrame:
-        """The current tables of all parts as one."""
-        folders = [self.current(p) for p in self.parts()]
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current tables of the named parts as one; all parts by default, and parts never stored are left out."""
+        stored = self.parts()
+        folders = [self.current(p) for p in (stored if parts is None else sorted(set(parts) & set(stored)))]
         if not folders:
             raise FileNotFoundError(f"nothing is stored in {self.root}")
         return self.spark.read.parquet(*folders)
