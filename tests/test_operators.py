@@ -179,3 +179,13 @@ def test_column_profile(spark):
     got = {r.column_name: (r.rows, r.nulls, r.distinct_values, r.min_value, r.max_value)
            for r in column_profile(df).collect()}
     assert got == {"s": (3, 1, 1, "a", "a"), "n": (3, 1, 2, "1", "3")}
+
+
+def test_column_profile_counts_values_one_by_one(spark):
+    """No task keeps whole rows per column, as one aggregate of many distinct counts does."""
+    df = spark.createDataFrame([(0.0, "a", True), (-0.0, "A", None), (1.5, None, False), (float("nan"), "a ", True)],
+                               "x double, s string, b boolean")
+    profile = column_profile(df)
+    assert {r.column_name: r.distinct_values for r in profile.collect()} == {"x": 3, "s": 3, "b": 2}
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.distinct_values for r in column_profile(df.limit(0)).collect()] == [0, 0, 0]

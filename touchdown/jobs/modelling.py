@@ -196,7 +196,8 @@ def drop_missing_core_report(spark: SparkSession, data_dir: str, cfg: RunConfig
 
 def column_profile(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:
     """Per column of the model frame: rows, nulls, distinct values, min and max."""
-    return _profile(_ctx(spark, data_dir, cfg).model_frame)
+    ctx = _ctx(spark, data_dir, cfg)
+    return _profile(ctx.persist(ctx.model_frame))
 
 
 def runway_match_coverage(spark: SparkSession, data_dir: str, cfg: RunConfig | None = None) -> DataFrame:

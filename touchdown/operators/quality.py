@@ -9,25 +9,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows whose values one task tells apart at a time.
+PROFILE_ROWS = 200_000
+
+
+def _plain(dtype: T.DataType) -> bool:
+    """Whether equal values of the type, and only these, have the same text."""
+    return isinstance(dtype, (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType))
+
+
+def _distinct_values(df: DataFrame, columns: dict[int, str]) -> DataFrame:
+    """``i, n``: distinct non-null values of each column, found in one shuffle of single values."""
+    values = []
+    for i, name in columns.items():
+        c = F.col(f"`{name}`")
+        if isinstance(df.schema[name].dataType, T.FractionalType):
+            c = F.when(c == 0, F.abs(c)).otherwise(c)  # 0 and -0 are one value
+        values.append(F.struct(F.lit(i).alias("i"), c.cast("string").alias("v")))
+    long = df.select(F.explode(F.array(*values)).alias("e")).select("e.*").where(F.col("v").isNotNull())
+    return long.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct non-null values, min and max as text.
 
-    All statistics come from one aggregation pass; the wide result row is
-    then unpivoted.  Distinct counts are exact.  Columns of types without an
+    Distinct counts are exact.  ``df`` is read three times, so a frame that is
+    costly to compute should be stored first.  Columns of types without an
     order (maps, say) report null min and max.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
+    plain = {i: f.name for i, f in enumerate(df.schema.fields) if _plain(f.dataType)}
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"nn{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
+        if i not in plain:
+            aggs.append(F.count_distinct(c).alias(f"d{i}"))
         orderable = not isinstance(f.dataType, T.MapType)
         aggs.append((F.min(c) if orderable else F.lit(None)).cast("string").alias(f"mn{i}"))
         aggs.append((F.max(c) if orderable else F.lit(None)).cast("string").alias(f"mx{i}"))
     wide = df.agg(*aggs)
+    if plain:
+        names = [F.col(f"`{name}`") for name in plain.values()]
+        parts = df.repartition(max(1, -(-df.count() // PROFILE_ROWS)), F.xxhash64(*names))
+        found = _distinct_values(parts, plain).agg(F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("__found"))
+        wide = wide.crossJoin(F.broadcast(found))
     rows = [F.struct(F.lit(f.name).alias("column_name"), F.col("__rows").alias("rows"),
                      (F.col("__rows") - F.col(f"nn{i}")).alias("nulls"),
-                     F.col(f"d{i}").alias("distinct_values"),
+                     (F.coalesce(F.try_element_at("__found", F.lit(i)), F.lit(0).cast("long")) if i in plain
+                      else F.col(f"d{i}")).alias("distinct_values"),
                      F.col(f"mn{i}").alias("min_value"), F.col(f"mx{i}").alias("max_value"))
             for i, f in enumerate(df.schema.fields)]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
