@@ -181,3 +181,12 @@ def test_resampling_of_empty_tables(tables):
     assert target_sampling.resample(frame.limit(0), benchmark).count() == 0
     alone = target_sampling.resample(frame, benchmark.limit(0))
     assert alone.where("rank IS NOT NULL").count() > 0
+
+
+def test_words_are_matched_by_single_characters():
+    """Ranges are tested one after another for every character, which took most of the time."""
+    for code in range(256):
+        in_word = chr(code).isascii() and chr(code).isalnum() or code > 127
+        assert bool(re.fullmatch(decontamination.WORD, chr(code))) == in_word
+        assert bool(re.fullmatch(decontamination.GAP, chr(code))) != in_word
+    assert "-" not in decontamination.WORD + decontamination.GAP

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from touchdown.llm.storage import stored
 
 #: A word is a run of ASCII letters, digits and characters beyond ASCII; gaps are all the rest.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: The others are listed one by one: regular expressions look up single characters in a table, but test ranges in turn.
+OTHERS = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
+WORD = f"[^{OTHERS}]+"
+GAP = f"[{OTHERS}]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 10
 #: Windows of test items that are broadcast at once, a few hundred bytes each; larger benchmarks are matched in blocks.
