@@ -37,6 +37,17 @@ def test_a_forest_in_parts_predicts_the_mean_of_all_its_trees(spark, tmp_path, m
     assert loaded.transform(data).exceptAll(model.transform(data)).isEmpty()
 
 
+def test_every_tree_is_read_once_however_many_parts_there_are(spark, tmp_path, monkeypatch):
+    """One function scores a row; a column for each part would walk through all of the forest's memory for every row."""
+    monkeypatch.setattr(forests, "PART_TREES", 1)
+    rows = [(Vectors.dense(float(i % 7), float(i % 3)), float(i % 7), i) for i in range(100)]
+    data, n = ordered_for_fit(spark.createDataFrame(rows, ["features", "__residual", "i"]), ["i"])
+    scored = forests.grow_forest(forest({"n_estimators": 4, "min_samples_leaf": 1}), data, n).transform(data)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "__residual_hat_" not in plan
+    assert scored.where("abs(__residual - __residual_hat) > 0.5").isEmpty()
+
+
 def test_few_rows_are_fitted_in_one_partition(spark):
     rows = spark.range(500, numPartitions=9).select(F.col("id"), F.col("id").alias("key"))
     data, n = ordered_for_fit(rows, ["key"])
