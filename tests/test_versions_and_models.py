@@ -152,3 +152,16 @@ def test_a_run_in_batches_trains_on_the_merged_ticks(spark, sf0001):
         assert (b.num_rows, b.num_predictions) == (r.num_rows, r.num_predictions)
         if r.mean_absolute_error is not None:
             assert b.mean_absolute_error == pytest.approx(r.mean_absolute_error, rel=1e-9 if key[0] == "baseline" else 0.5)
+
+
+def test_the_metrics_of_a_whole_run_read_stored_predictions(spark, sf0001, monkeypatch):
+    """Metrics take several passes, none of which may score the ticks again."""
+    measure, plans = workflows.EV.error_metrics, []
+
+    def noted(long, label):
+        plans.append(long._jdf.queryExecution().executedPlan().toString())
+        return measure(long, label)
+
+    monkeypatch.setattr(workflows.EV, "error_metrics", noted)
+    assert workflows.end_to_end_run(spark, sf0001, new_run()).count() > 0
+    assert len(plans) == 1 and "EvalPython" not in plans[0]
