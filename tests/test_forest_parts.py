@@ -52,3 +52,11 @@ def test_few_rows_are_fitted_in_one_partition(spark):
     rows = spark.range(500, numPartitions=9).select(F.col("id"), F.col("id").alias("key"))
     data, n = ordered_for_fit(rows, ["key"])
     assert n == 500 and data.rdd.getNumPartitions() == 1
+
+
+def test_fitting_rows_are_not_bound_to_the_executor_that_placed_them(spark):
+    """Cached rows would draw the forests that grow from them to one executor."""
+    rows = spark.range(500).select(F.col("id"), F.col("id").alias("key"))
+    data, _ = ordered_for_fit(rows, ["key"])
+    assert "InMemory" not in data._jdf.queryExecution().executedPlan().toString()
+    assert [r.id for r in data.collect()] == list(range(500))
