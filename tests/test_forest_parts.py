@@ -19,6 +19,8 @@ def test_the_trees_that_grow_at_once_are_bounded(spark, rows):
     assert sum(sizes) == 300
     nodes = 2 * min(2 ** estimator.getMaxDepth(), rows // estimator.getMinInstancesPerNode())
     assert max(sizes) * nodes <= forests.PART_NODES
+    at_once = sum(sorted(sizes)[-forests.PARTS_AT_ONCE:])
+    assert at_once * nodes * 500 <= 400e6  # bytes of the driver's heap
 
 
 def test_a_forest_in_parts_predicts_the_mean_of_all_its_trees(spark, tmp_path, monkeypatch):
